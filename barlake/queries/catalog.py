@@ -9,13 +9,16 @@ jobs whose result can be stated exactly; tests compare both.
 
 from __future__ import annotations
 
-from barlake.queries import files, ingest, selection
+from barlake.queries import analytics, approx, files, ingest, models, quality, selection, store
 
-_MODULES = (files, selection, ingest)
+_MODULES = (files, selection, ingest, store, quality, analytics, approx, models)
 
 # Jobs whose values are computed through a different arithmetic path than
 # their SQL and are compared with a relative tolerance.
-_TOLERANCE = {}
+_TOLERANCE = {
+    "run_pair_correlations": 1e-6,
+    "approx_distinct_symbols_by_month": 0.05,
+}
 
 
 def jobs() -> dict:

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from barlake.functions.layout import STOOQ, YAHOO
 
+# Column layout of each table. Timestamps carry no zone (wall-clock UTC).
+TABLE_SCHEMAS = {
+    "runs": "run_id bigint, provider string, started_at timestamp_ntz, range_start date, range_end date",
+    "run_tickers": "run_id bigint, position int, ticker string",
+    "stooq_aliases": "ticker string, symbol string",
+    "landings": "run_id bigint, provider string, file_name string, size_bytes bigint, landed_at timestamp_ntz",
+    "stooq_lines": "run_id bigint, file_name string, line_no int, line string",
+    "yahoo_lines": "run_id bigint, file_name string, line_no int, line string",
+}
 TABLE_COLUMNS = {
-    "runs": ("run_id", "provider", "started_at", "range_start", "range_end"),
-    "run_tickers": ("run_id", "position", "ticker"),
-    "stooq_aliases": ("ticker", "symbol"),
-    "landings": ("run_id", "provider", "file_name", "size_bytes", "landed_at"),
-    "stooq_lines": ("run_id", "file_name", "line_no", "line"),
-    "yahoo_lines": ("run_id", "file_name", "line_no", "line"),
+    name: tuple(part.strip().split(" ")[0] for part in schema.split(","))
+    for name, schema in TABLE_SCHEMAS.items()
 }
 
 
@@ -63,9 +68,10 @@ class Lake:
 
 
 def read_lake(spark: SparkSession, path: str) -> Lake:
-    """Read the six lake tables from ``<path>/<table>.parquet``."""
+    """Read the six lake tables from ``<path>/<table>.parquet`` with their
+    fixed column layout (no schema inference)."""
     frames = {
-        name: spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet").select(*cols)
-        for name, cols in TABLE_COLUMNS.items()
+        name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
+        for name in TABLE_SCHEMAS
     }
     return Lake(**frames)

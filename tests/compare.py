@@ -69,7 +69,9 @@ def _same(a, b, rel: float) -> bool:
 
 
 def _as_date(value):
-    if isinstance(value, pd.Timestamp) and not pd.isna(value):
+    if value is pd.NaT or (isinstance(value, pd.Timestamp) and pd.isna(value)):
+        return None
+    if isinstance(value, pd.Timestamp):
         return value.date()
     if isinstance(value, dt.datetime):
         return value.date()
