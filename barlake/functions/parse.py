@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from barlake.functions.layout import Layout
 
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Patterns are anchored with \z (end of input): Java's $ would also accept a
+# trailing line terminator.
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -48,6 +50,27 @@ def line_is_good(fields: Column, layout: Layout) -> Column:
     return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
 
 
+def line_pattern(layout: Layout) -> str:
+    """One regular expression for a whole good data line of ``layout``: a
+    YYYY-MM-DD date, then exactly the layout's number of comma-separated
+    fields, each empty or a decimal number."""
+    number = DECIMAL_TEXT[1:-2]
+    return rf"^\d{{4}}-\d{{2}}-\d{{2}}(,({number})?){{{layout.n_fields - 1}}}\z"
+
+
+def good_line(line: Column, layout: Layout) -> Column:
+    """True when ``line`` is a good data line: the layout's pattern matches
+    and its date names a day that exists. Two compact tests keep the whole
+    parse small enough for generated code to stay fast."""
+    date_ok = F.try_to_date(F.substring(line, 1, 10), DATE_FORMAT).isNotNull()
+    return F.coalesce(line.rlike(line_pattern(layout)) & date_ok, F.lit(False))
+
+
+def _number(fields: Column, position: int) -> Column:
+    text = F.get(fields, F.lit(position - 1))
+    return F.when(text != F.lit(""), text.try_cast("double"))
+
+
 def parsed_columns(line: Column, layout: Layout) -> list[Column]:
     """``date``, the layout's value columns and ``corrupt_line`` for one line.
 
@@ -55,15 +78,45 @@ def parsed_columns(line: Column, layout: Layout) -> list[Column]:
     ``corrupt_line``; a good one gives null ``corrupt_line``.
     """
     fields = fields_of(line)
-    good = line_is_good(fields, layout)
-    out = [F.when(good, F.try_to_date(field(fields, 1), DATE_FORMAT)).alias("date")]
+    good = good_line(line, layout)
+    out = [F.when(good, F.to_date(F.substring(line, 1, 10), DATE_FORMAT)).alias("date")]
     for i, name in enumerate(layout.value_columns):
-        text = field(fields, i + 2)
+        out.append(F.when(good, _number(fields, i + 2)).alias(name))
+    out.append(F.when(~good, line).alias("corrupt_line"))
+    return out
+
+
+def parsed_columns_by_provider(provider: Column, line: Column, layouts: dict) -> list[Column]:
+    """``parsed_columns`` for lines of several providers in one projection:
+    each line is read with its own provider's layout. Output columns are the
+    union of the layouts' value columns (absent ones are null)."""
+    fields = fields_of(line)
+    names = []
+    for layout in layouts.values():
+        names += [c for c in layout.value_columns if c not in names]
+    good = F.lit(False)
+    positions = {name: F.lit(None).cast("int") for name in names}
+    for key, layout in layouts.items():
+        mine = provider == F.lit(key)
+        good = F.when(mine, good_line(line, layout)).otherwise(good)
+        for i, name in enumerate(layout.value_columns):
+            positions[name] = F.when(mine, F.lit(i + 1)).otherwise(positions[name])
+    out = [F.when(good, F.to_date(F.substring(line, 1, 10), DATE_FORMAT)).alias("date")]
+    for name in names:
+        text = F.get(fields, positions[name])
         out.append(F.when(good & (text != F.lit("")), text.try_cast("double")).alias(name))
     out.append(F.when(~good, line).alias("corrupt_line"))
     return out
 
 
+def header_for(provider: Column, layouts: dict) -> Column:
+    """The expected header line of each provider."""
+    header = F.lit(None).cast("string")
+    for key, layout in layouts.items():
+        header = F.when(provider == F.lit(key), F.lit(layout.header)).otherwise(header)
+    return header
+
+
 def symbol_of(file_name: Column) -> Column:
     """Provider symbol of a landed file: its name without the final '.csv'."""
     return F.regexp_replace(file_name, r"\.csv$", "")

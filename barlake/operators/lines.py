@@ -1,9 +1,13 @@
 """Landed lines: de-duplicate stored copies and parse them into typed bars.
 
-Some files are stored with every line twice (same run, file and line number).
-Copies are removed with a grouped de-duplication, which Spark combines
-map-side before the shuffle, so a file that is hot in the lake is spread over
-many tasks by its line numbers rather than sent whole to one.
+The line tables are by far the largest input. They are shuffled exactly once,
+hash-partitioned by file (provider, run, file name). That one partitioning
+serves everything that follows: removing stored copies (a grouping by file
+and line number), per-file verdicts (a grouping by file), and joins to
+per-file tables keyed by file, so no later step moves the lines again. A file
+is one symbol's history for one run, so a partition holds whole files of
+bounded size however large the lake grows; a symbol that is hot across the
+lake is spread over as many partitions as it has files.
 """
 
 from __future__ import annotations
@@ -12,28 +16,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.layout import LAYOUTS, STOOQ, YAHOO
-from barlake.functions.parse import parsed_columns, symbol_of
+from barlake.functions.parse import header_for, parsed_columns_by_provider, symbol_of
 from barlake.sources.lake import Lake
 
-LINE_KEY = ["provider", "run_id", "file_name", "line_no"]
+FILE_KEY = ["provider", "run_id", "file_name"]
+LINE_KEY = FILE_KEY + ["line_no"]
+BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
 def dedupe_landed_lines(lake: Lake) -> DataFrame:
     """One row per distinct (run, file, line number) with its text and the
-    number of stored copies; empty lines are kept."""
-    return lake.lines().groupBy(*LINE_KEY).agg(
-        F.first("line").alias("line"), F.count(F.lit(1)).alias("copies")
+    number of stored copies; empty lines are kept. Copies of a line are equal
+    in every column, so grouping by all of them is a hash aggregation."""
+    return lake.lines().groupBy(*LINE_KEY, "line").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def data_lines(lake: Lake, provider: str | None = None) -> DataFrame:
+    """Non-empty, non-header stored lines (copies included)."""
+    lines = lake.lines(provider)
+    return lines.where((F.col("line") != "") & (F.col("line") != header_for(F.col("provider"), LAYOUTS)))
+
+
+def scan_lines(lines: DataFrame) -> DataFrame:
+    """Typed bars of data lines, each read with its provider's layout."""
+    return lines.select(
+        *FILE_KEY,
+        symbol_of(F.col("file_name")).alias("symbol"),
+        "line_no",
+        *parsed_columns_by_provider(F.col("provider"), F.col("line"), LAYOUTS),
     )
 
 
-def data_lines(lake: Lake, provider: str) -> DataFrame:
-    """Distinct non-empty, non-header lines of one provider's files."""
-    layout = LAYOUTS[provider]
-    lines = lake.lines(provider).where((F.col("line") != "") & (F.col("line") != layout.header))
-    return lines.dropDuplicates(LINE_KEY)
+def scan_all_bars(lake: Lake, provider: str | None = None) -> DataFrame:
+    """Both providers' data lines parsed with their own layout, one row per
+    distinct (file, line number), hash-partitioned by file. Columns
+    provider, run_id, file_name, symbol, line_no, date, open, high, low,
+    close, volume, adj_close (null for Stooq) and corrupt_line.
+
+    Lines are parsed where they are read (inside the scan's generated code),
+    then shuffled once by file; stored copies parse to equal rows and are
+    removed by a ``distinct`` in the same partitioning.
+    """
+    return scan_lines(data_lines(lake, provider)).repartition(*FILE_KEY).distinct()
 
 
-def scan_bars(lake: Lake, provider: str, keep_file_name: bool = False) -> DataFrame:
+def scan_bars(lake: Lake, provider: str) -> DataFrame:
     """Every data line of one provider's files as a typed bar row.
 
     Columns: run_id, symbol, line_no, date, the provider's value columns and
@@ -42,18 +69,8 @@ def scan_bars(lake: Lake, provider: str, keep_file_name: bool = False) -> DataFr
     line is parsed whatever columns are used later.
     """
     layout = LAYOUTS[provider]
-    lines = data_lines(lake, provider)
-    cols = [F.col("run_id"), symbol_of(F.col("file_name")).alias("symbol"), F.col("line_no")]
-    if keep_file_name:
-        cols = [F.col("provider"), F.col("file_name")] + cols
-    return lines.select(*cols, *parsed_columns(F.col("line"), layout))
-
-
-def scan_all_bars(lake: Lake) -> DataFrame:
-    """Both providers' scans in one frame; ``adj_close`` is null for Stooq."""
-    stooq = scan_bars(lake, STOOQ, keep_file_name=True).withColumn("adj_close", F.lit(None).cast("double"))
-    yahoo = scan_bars(lake, YAHOO, keep_file_name=True)
-    return stooq.unionByName(yahoo)
+    scanned = scan_all_bars(lake, provider)
+    return scanned.select("run_id", "symbol", "line_no", "date", *layout.value_columns, "corrupt_line")
 
 
 def scan_stooq_bars(lake: Lake) -> DataFrame:

@@ -4,30 +4,32 @@ Each property is a lazy DataFrame. Reusing the same Python objects keeps the
 sub-plans identical, so Spark reuses their shuffles within one query instead
 of scanning and parsing the lines again.
 
-Partitioning: the lines are shuffled by (provider, run, file, line) for
-de-duplication; per-file statistics are combined map-side; per-file and
-per-run tables are small next to the lines and are joined by file key, which
-adaptive execution turns into a broadcast when the measured size allows, and
-splits when one file or run is hot.
+Partitioning: the lines are shuffled once, by file (see ``lines``). Per-file
+tables (verdicts with run start and range, in-range counts, requested files)
+are small and joined to the lines by the same file key, so those joins move
+only the small side. Keys that change the grain (merging by provider, symbol
+and date; series by ticker) shuffle once more, after map-side combining.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import in_run_range
-from barlake.functions.layout import ERROR, OK, STOOQ, STOOQ_LAYOUT, YAHOO, YAHOO_LAYOUT, EMPTY
+from barlake.functions.layout import EMPTY, ERROR, OK, STOOQ, STOOQ_LAYOUT, YAHOO, YAHOO_LAYOUT
+from barlake.functions.parse import symbol_of
 from barlake.operators.adjust import adjusted_columns
-from barlake.operators.lines import scan_all_bars
-from barlake.operators.outcomes import FILE_KEY, landed_file_outcomes
+from barlake.operators.lines import FILE_KEY, scan_all_bars
+from barlake.operators.outcomes import landed_file_outcomes, landed_files
 from barlake.operators.selection import attach_symbols, requested_files, requested_tickers
 from barlake.sources.lake import Lake
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 SAVED_VALUES = ["open", "high", "low", "close", "volume"]
+RUN_COLUMNS = ["started_at", "range_start", "range_end"]
 
 
 class LakeViews:
@@ -36,22 +38,52 @@ class LakeViews:
 
     @cached_property
     def scanned(self) -> DataFrame:
-        """Every data line of both providers, parsed (see scan_bars)."""
+        """Every data line of both providers, parsed, partitioned by file."""
         return scan_all_bars(self.lake)
 
     @cached_property
-    def outcomes(self) -> DataFrame:
-        """landed_file_outcomes: one verdict per listed file."""
-        return landed_file_outcomes(self.lake, self.scanned)
+    def listed(self) -> DataFrame:
+        """Listed files with landing time and their run's start and range."""
+        runs = self.lake.runs.select("run_id", *RUN_COLUMNS)
+        return landed_files(self.lake, "landed_at").join(runs, "run_id")
 
     @cached_property
-    def run_info(self) -> DataFrame:
-        return self.lake.runs.select("run_id", "started_at", "range_start", "range_end")
+    def judged(self) -> DataFrame:
+        """Parsed lines, each carrying its file's line count, bad-line count
+        and smallest bad line. A window over the file partitioning the lines
+        already have: no shuffle, and filters applied later stay above it, so
+        every consumer shares one scan and one shuffle of the lines."""
+        w = Window.partitionBy(*FILE_KEY)
+        return self.scanned.select(
+            "*",
+            F.count(F.lit(1)).over(w).alias("n_lines"),
+            F.count("corrupt_line").over(w).alias("n_bad_lines"),
+            F.min("corrupt_line").over(w).alias("first_bad_line"),
+        )
+
+    @cached_property
+    def dated_lines(self) -> DataFrame:
+        """Judged lines of listed files with their run's start and range and
+        an ``in_range`` flag (false for bad lines)."""
+        info = self.listed.select(*FILE_KEY, *RUN_COLUMNS)
+        lines = self.judged.join(info, FILE_KEY)
+        flag = in_run_range(F.col("provider"), F.col("date"), F.col("range_start"), F.col("range_end"))
+        return lines.withColumn("in_range", F.coalesce(flag, F.lit(False)))
 
     @cached_property
+    def outcomes(self) -> DataFrame:
+        """landed_file_outcomes: one verdict per listed file, with landed_at,
+        the run's start and range, and ``n_in_range`` (good bars inside the
+        run's range). The per-file values are constant within a file, so they
+        are grouping keys of a hash aggregation."""
+        stats = self.dated_lines.groupBy(*FILE_KEY, "n_lines", "n_bad_lines", "first_bad_line").agg(
+            F.count(F.when(F.col("in_range"), 1)).alias("n_in_range")
+        )
+        return landed_file_outcomes(self.lake, self.scanned, self.listed, stats)
+
+    @property
     def files(self) -> DataFrame:
-        """File verdicts with their run's start time and requested range."""
-        return self.outcomes.join(self.run_info, "run_id")
+        return self.outcomes
 
     @cached_property
     def good_bars(self) -> DataFrame:
@@ -61,12 +93,8 @@ class LakeViews:
     @cached_property
     def ok_bars(self) -> DataFrame:
         """Bars of ok files with run start, range and an ``in_range`` flag."""
-        ok_files = self.files.where(F.col("status") == OK).select(
-            *FILE_KEY, "started_at", "range_start", "range_end"
-        )
-        bars = self.good_bars.join(ok_files, FILE_KEY)
-        flag = in_run_range(F.col("provider"), F.col("date"), F.col("range_start"), F.col("range_end"))
-        return bars.withColumn("in_range", flag)
+        ok = (F.col("n_bad_lines") == 0) & F.col("corrupt_line").isNull()
+        return self.dated_lines.where(ok).drop("corrupt_line", "n_lines", "n_bad_lines", "first_bad_line")
 
     @cached_property
     def in_range_bars(self) -> DataFrame:
@@ -79,16 +107,17 @@ class LakeViews:
 
     @cached_property
     def report_full(self) -> DataFrame:
-        """ingest_report plus the run's start time and the landed file name."""
+        """ingest_report plus the run's start time, range, the landed file
+        name and the file's own verdict."""
         files = self.outcomes.select(
-            *FILE_KEY, F.col("status").alias("file_status"), F.col("error").alias("file_error")
+            *FILE_KEY,
+            F.col("status").alias("file_status"),
+            F.col("error").alias("file_error"),
+            F.when(F.col("status") == OK, F.col("n_in_range")).alias("n_in_range"),
         )
-        counts = self.in_range_bars.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("n_in_range"))
-        joined = self.requested.join(files, FILE_KEY, "left").join(counts, FILE_KEY, "left")
+        joined = self.requested.join(files, FILE_KEY, "left")
         n_in_range = F.coalesce(F.col("n_in_range"), F.lit(0))
-        status = (
-            F.when(F.col("file_status") == ERROR, ERROR).when(n_in_range > 0, OK).otherwise(EMPTY)
-        )
+        status = F.when(F.col("file_status") == ERROR, ERROR).when(n_in_range > 0, OK).otherwise(EMPTY)
         suffix = F.when(F.col("provider") == STOOQ, STOOQ_LAYOUT.saved_suffix).otherwise(YAHOO_LAYOUT.saved_suffix)
         return joined.select(
             "provider",
@@ -113,38 +142,54 @@ class LakeViews:
             "provider", "run_id", "ticker", "symbol", "status", "n_rows", "file_name", "error"
         )
 
-    def saved_bars(self, provider: str) -> DataFrame:
-        """In-range bars of the provider's ok tickers, per run and ticker,
-        adjusted for Yahoo; the rows each run writes."""
-        keys = self.report_full.where((F.col("status") == OK) & (F.col("provider") == provider)).select(
-            "provider", "run_id", F.col("landed_file").alias("file_name"), "ticker", "started_at"
-        )
-        bars = self.in_range_bars.where(F.col("provider") == provider).drop("started_at")
-        out = bars.join(keys, FILE_KEY)
+    def bars_for(self, keys: DataFrame, provider: str) -> DataFrame:
+        """In-range bars of the files named by ``keys`` (provider, run_id,
+        file_name, ticker), under the ticker's name; adjusted for Yahoo."""
+        bars = self.in_range_bars.where(F.col("provider") == provider)
+        out = bars.join(keys.where(F.col("provider") == provider), FILE_KEY)
         if provider == YAHOO:
             out = out.withColumns(adjusted_columns(out))
         return out
 
+    def ok_keys(self, provider: str) -> DataFrame:
+        return self.report_full.where((F.col("status") == OK) & (F.col("provider") == provider)).select(
+            "provider", "run_id", F.col("landed_file").alias("file_name"), "ticker"
+        )
+
+    def saved_bars(self, provider: str) -> DataFrame:
+        """The rows each run writes: ok tickers' in-range bars, adjusted for
+        Yahoo, per run and ticker."""
+        return self.bars_for(self.ok_keys(provider), provider)
+
     def final_store(self, provider: str) -> DataFrame:
         """Replaying every run of the provider in start order leaves, per
         ticker, the bars of the last run in which the ticker was ok. This is
-        that result in one set-based job: pick the last ok run per ticker,
-        then keep its bars."""
+        that result in one set-based job: pick the last ok run per ticker
+        among the small per-ticker outcomes, then fetch only its bars by file
+        key."""
         ok = self.report_full.where((F.col("status") == OK) & (F.col("provider") == provider))
         last = ok.groupBy("ticker").agg(
-            F.max_by(F.col("run_id"), F.struct("started_at", "run_id")).alias("run_id")
+            F.max_by(F.struct("run_id", "landed_file"), F.struct("started_at", "run_id")).alias("last")
+        )
+        keys = last.select(
+            F.lit(provider).alias("provider"),
+            F.col("last.run_id").alias("run_id"),
+            F.col("last.landed_file").alias("file_name"),
+            "ticker",
         )
-        bars = self.saved_bars(provider).join(last, ["ticker", "run_id"])
+        bars = self.bars_for(keys, provider)
         return bars.select("ticker", "run_id", "date", *SAVED_VALUES, "line_no")
 
     @cached_property
     def run_candidates(self) -> DataFrame:
-        """One bar per provider, run, symbol and date: the smallest line."""
+        """One bar per provider, run, symbol and date: the smallest line.
+        Grouped by file and date, which the file partitioning already
+        satisfies, so this needs no shuffle."""
         values = F.struct("line_no", *VALUE_COLUMNS)
-        grouped = self.in_range_bars.groupBy("provider", "symbol", "date", "run_id", "started_at").agg(
-            F.min(values).alias("v")
+        grouped = self.in_range_bars.groupBy(*FILE_KEY, "date", "started_at").agg(F.min(values).alias("v"))
+        return grouped.select(
+            "provider", symbol_of(F.col("file_name")).alias("symbol"), "date", "run_id", "started_at", "v.*"
         )
-        return grouped.select("provider", "symbol", "date", "run_id", "started_at", "v.*")
 
     @cached_property
     def consolidated(self) -> DataFrame:

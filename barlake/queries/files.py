@@ -122,7 +122,7 @@ def header_layout_mismatches(spark: SparkSession, lake_path: str) -> DataFrame:
     """Files whose first non-empty line is not the provider's header, told
     apart as html pages, wrong headers and provider messages."""
     lake = read_lake(spark, lake_path)
-    lines = lake.lines().where(F.col("line") != "").dropDuplicates(line_ops.LINE_KEY)
+    lines = lake.lines().where(F.col("line") != "").repartition(*FILE_KEY).dropDuplicates(line_ops.LINE_KEY)
     first = lines.groupBy(*FILE_KEY).agg(F.min_by("line", "line_no").alias("first_line"))
     listed = outcome_ops.landed_files(lake)
     expected = F.when(F.col("provider") == "stooq", STOOQ_LAYOUT.header).otherwise(YAHOO_LAYOUT.header)
@@ -159,7 +159,7 @@ def landing_size_check(spark: SparkSession, lake_path: str) -> DataFrame:
     """Listed files whose size disagrees with the bytes of their stored lines
     (UTF-8 length plus one newline per line)."""
     lake = read_lake(spark, lake_path)
-    lines = lake.lines().dropDuplicates(line_ops.LINE_KEY)
+    lines = lake.lines().repartition(*FILE_KEY).dropDuplicates(line_ops.LINE_KEY)
     stored = lines.groupBy(*FILE_KEY).agg(F.sum(F.octet_length("line") + 1).alias("stored_bytes"))
     listed = lake.landings.select(*FILE_KEY, "size_bytes").distinct()
     joined = listed.join(stored, FILE_KEY, "left").withColumn(

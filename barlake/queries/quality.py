@@ -67,7 +67,7 @@ def repeated_bar_dates(spark: SparkSession, lake_path: str) -> DataFrame:
     """Dates a landed file gives more than once, and whether the repeats agree."""
     bars = LakeViews(read_lake(spark, lake_path)).good_bars
     values = F.struct("date", "open", "high", "low", "close", "adj_close", "volume")
-    grouped = bars.groupBy("provider", "run_id", "symbol", "date").agg(
+    grouped = bars.groupBy(*FILE_KEY, "symbol", "date").agg(
         F.count(F.lit(1)).alias("n_bars"), F.count_distinct(values).alias("n_versions")
     )
     return grouped.where(F.col("n_bars") >= 2).select(

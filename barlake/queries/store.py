@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.layout import STOOQ, YAHOO
+from barlake.operators.lines import FILE_KEY
 from barlake.operators.selection import ALIAS_BROADCAST_MAX_ROWS, broadcast_if_small
 from barlake.operators.views import LakeViews, consolidated_output, merge_latest
 from barlake.queries.base_sql import LAKE_CTES
@@ -173,12 +174,14 @@ def implied_corporate_actions(spark: SparkSession, lake_path: str) -> DataFrame:
     close ratio between consecutive dates of each ok Yahoo file."""
     views = LakeViews(read_lake(spark, lake_path))
     bars = views.ok_bars.where(F.col("provider") == YAHOO)
-    per_date = bars.groupBy("run_id", "symbol", "date").agg(
+    per_date = bars.groupBy(*FILE_KEY, "symbol", "date").agg(
         F.min_by(F.struct("close", "adj_close"), "line_no").alias("b")
     )
     ok = (F.col("b.close").isNotNull()) & (F.col("b.adj_close").isNotNull()) & (F.col("b.close") != 0)
-    ratios = per_date.where(ok).select("run_id", "symbol", "date", (F.col("b.adj_close") / F.col("b.close")).alias("q"))
-    w = Window.partitionBy("run_id", "symbol").orderBy("date")
+    ratios = per_date.where(ok).select(
+        *FILE_KEY, "symbol", "date", (F.col("b.adj_close") / F.col("b.close")).alias("q")
+    )
+    w = Window.partitionBy(*FILE_KEY).orderBy("date")
     steps = ratios.withColumn("factor", F.try_divide(F.lag("q").over(w), F.col("q"))).where(F.col("factor").isNotNull())
     kind = (
         F.when((F.col("factor") < 0.8) | (F.col("factor") > 1.25), "split")
