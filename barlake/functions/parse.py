@@ -60,9 +60,10 @@ def line_pattern(layout: Layout) -> str:
 
 def good_line(line: Column, layout: Layout) -> Column:
     """True when ``line`` is a good data line: the layout's pattern matches
-    and its date names a day that exists. Two compact tests keep the whole
-    parse small enough for generated code to stay fast."""
-    date_ok = F.try_to_date(F.substring(line, 1, 10), DATE_FORMAT).isNotNull()
+    and its date names a day that exists (the pattern fixes the YYYY-MM-DD
+    shape, and a strict cast rejects days such as 2021-02-30). Two compact
+    tests keep the whole parse small enough for generated code to stay fast."""
+    date_ok = F.substring(line, 1, 10).try_cast("date").isNotNull()
     return F.coalesce(line.rlike(line_pattern(layout)) & date_ok, F.lit(False))
 
 
@@ -79,7 +80,7 @@ def parsed_columns(line: Column, layout: Layout) -> list[Column]:
     """
     fields = fields_of(line)
     good = good_line(line, layout)
-    out = [F.when(good, F.to_date(F.substring(line, 1, 10), DATE_FORMAT)).alias("date")]
+    out = [F.when(good, F.substring(line, 1, 10).try_cast("date")).alias("date")]
     for i, name in enumerate(layout.value_columns):
         out.append(F.when(good, _number(fields, i + 2)).alias(name))
     out.append(F.when(~good, line).alias("corrupt_line"))
@@ -101,7 +102,7 @@ def parsed_columns_by_provider(provider: Column, line: Column, layouts: dict) ->
         good = F.when(mine, good_line(line, layout)).otherwise(good)
         for i, name in enumerate(layout.value_columns):
             positions[name] = F.when(mine, F.lit(i + 1)).otherwise(positions[name])
-    out = [F.when(good, F.to_date(F.substring(line, 1, 10), DATE_FORMAT)).alias("date")]
+    out = [F.when(good, F.substring(line, 1, 10).try_cast("date")).alias("date")]
     for name in names:
         text = F.get(fields, positions[name])
         out.append(F.when(good & (text != F.lit("")), text.try_cast("double")).alias(name))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,9 +141,15 @@ def ingest_all_runs(lake: Lake, provider: str, root: str | None = None) -> DataF
     store = views.final_store(provider).select("ticker", "run_id", "date", *SAVED_VALUES)
     if root is None:
         return store
-    ticker_csv.write_ticker_csv(store, root, layout.store_folder)
-    reports = views.report.where(F.col("provider") == provider)
-    reports.write.mode("overwrite").partitionBy("provider").parquet(f"{root.rstrip('/')}/reports_{provider}")
+    # The per-file verdicts are small and feed both the store and the
+    # reports; keeping them avoids judging the lines twice.
+    views.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ticker_csv.write_ticker_csv(store, root, layout.store_folder)
+        reports = views.report.where(F.col("provider") == provider)
+        reports.write.mode("overwrite").partitionBy("provider").parquet(f"{root.rstrip('/')}/reports_{provider}")
+    finally:
+        views.outcomes.unpersist()
     return ticker_csv.read_store(lake.spark, root, layout.store_folder)
 
 

@@ -18,6 +18,7 @@ bounded however many runs the lake holds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +47,19 @@ def sort_chronological(bars: DataFrame) -> DataFrame:
 
 def write_ticker_csv(bars: DataFrame, root: str, folder: str) -> None:
     """Write ``bars`` (ticker, run_id, date, open, high, low, close, volume)
-    as one CSV folder per ticker, replacing only those tickers' folders."""
-    ordered = sort_chronological(bars.select("ticker", "run_id", *SAVED_COLUMNS))
+    as one CSV folder per ticker, replacing only those tickers' folders.
+
+    The rows are kept (memory, spilling to disk) while both the CSV folders
+    and the run manifest are written, so the input is computed once."""
+    bars = bars.select("ticker", "run_id", *SAVED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_files(bars, root, folder)
+    finally:
+        bars.unpersist()
+
+
+def _write_files(bars: DataFrame, root: str, folder: str) -> None:
+    ordered = sort_chronological(bars)
     csv_rows = ordered.select(
         *[F.col(c).alias(h) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)], F.col("ticker")
     )
