@@ -75,3 +75,21 @@ def read_lake(spark: SparkSession, path: str) -> Lake:
         for name in TABLE_SCHEMAS
     }
     return Lake(**frames)
+
+
+def lake_from_landed_files(spark: SparkSession, files_root: str, tables_path: str) -> Lake:
+    """A lake whose listing and lines come from landed files on disk
+    (see ``barlake.sources.landed_files``) and whose runs, watchlists and
+    aliases come from ``<tables_path>/<table>.parquet``."""
+    from barlake.sources.landed_files import read_landings, read_lines
+
+    tables = read_lake(spark, tables_path)
+    lines = read_lines(spark, files_root)
+    by_provider = {
+        p: lines.where(F.col("provider") == p).select("run_id", "file_name", "line_no", "line") for p in (STOOQ, YAHOO)
+    }
+    return tables.with_tables(
+        landings=read_landings(spark, files_root),
+        stooq_lines=by_provider[STOOQ],
+        yahoo_lines=by_provider[YAHOO],
+    )
