@@ -33,19 +33,26 @@ RUN_COLUMNS = ["started_at", "range_start", "range_end"]
 
 
 class LakeViews:
-    def __init__(self, lake: Lake):
+    """Shared views over ``lake``; with ``provider`` every view covers that
+    provider only, so jobs about one provider read only its lines."""
+
+    def __init__(self, lake: Lake, provider: str | None = None):
         self.lake = lake
+        self.provider = provider
 
     @cached_property
     def scanned(self) -> DataFrame:
-        """Every data line of both providers, parsed, partitioned by file."""
-        return scan_all_bars(self.lake)
+        """Every data line, parsed, partitioned by file."""
+        return scan_all_bars(self.lake, self.provider)
 
     @cached_property
     def listed(self) -> DataFrame:
         """Listed files with landing time and their run's start and range."""
-        runs = self.lake.runs.select("run_id", *RUN_COLUMNS)
-        return landed_files(self.lake, "landed_at").join(runs, "run_id")
+        runs = self.lake.runs_of(self.provider).select("run_id", *RUN_COLUMNS)
+        files = landed_files(self.lake, "landed_at")
+        if self.provider is not None:
+            files = files.where(F.col("provider") == self.provider)
+        return files.join(runs, "run_id")
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -103,7 +110,7 @@ class LakeViews:
     @cached_property
     def requested(self) -> DataFrame:
         """Distinct requested tickers per run, resolved to a symbol and file."""
-        return requested_files(attach_symbols(requested_tickers(self.lake), self.lake.stooq_aliases))
+        return requested_files(attach_symbols(requested_tickers(self.lake, self.provider), self.lake.stooq_aliases))
 
     @cached_property
     def report_full(self) -> DataFrame:

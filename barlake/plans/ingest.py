@@ -87,7 +87,7 @@ def ingest_run(lake: Lake, provider: str, run_id: int, root: str) -> DataFrame:
     ``<root>/historico`` (Yahoo), replacing only those tickers' folders.
     """
     layout = LAYOUTS[provider]
-    views = LakeViews(narrow_to_run(lake, run_id))
+    views = LakeViews(narrow_to_run(lake, run_id), provider)
     bars = run_bars_to_save(views, provider)
     ticker_csv.write_ticker_csv(bars, root, layout.store_folder)
     return views.report.where(F.col("provider") == provider).select(
@@ -114,7 +114,7 @@ def default_history(
     if watchlist is None:
         watchlist = STOOQ_DEFAULT_WATCHLIST if provider == STOOQ else YAHOO_DEFAULT_WATCHLIST
     sub = narrow_to_run(lake, run_id)
-    views = LakeViews(sub)
+    views = LakeViews(sub, provider)
     spark = lake.spark
     tickers = spark.createDataFrame([(t,) for t in dict.fromkeys(watchlist)], "ticker string")
     runs = sub.runs.select("run_id", "provider", "started_at")
@@ -137,7 +137,7 @@ def ingest_all_runs(lake: Lake, provider: str, root: str | None = None) -> DataF
     is read back from the files.
     """
     layout = LAYOUTS[provider]
-    views = LakeViews(lake)
+    views = LakeViews(lake, provider)
     store = views.final_store(provider).select("ticker", "run_id", "date", *SAVED_VALUES)
     if root is None:
         return store

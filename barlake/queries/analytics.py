@@ -49,20 +49,34 @@ CORRELATION_BLOCK = 64
 MIN_COMMON_RETURNS = 20
 
 
+SERIES_VALUES = ["open", "high", "low", "close", "volume"]
+
+
 def clean_series(bars: DataFrame, keys: list[str]) -> DataFrame:
-    """One bar per key and date when all rows agree; close above zero."""
-    values = F.struct("open", "high", "low", "close", "volume")
-    grouped = bars.groupBy(*keys, "date").agg(
-        F.count_distinct(values).alias("n_versions"), F.first(values).alias("v")
-    )
-    kept = grouped.where(F.col("n_versions") == 1).select(*keys, "date", "v.*")
-    return kept.where(F.col("close").isNotNull() & (F.col("close") > 0))
+    """One bar per key and date when all rows agree; close above zero.
+
+    Rows agree when, for every column, either all are null or none is and
+    the smallest equals the largest: fixed-width counts, minima and maxima,
+    so the grouping is a hash aggregation with map-side combining."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in SERIES_VALUES:
+        aggs += [F.count(c).alias(f"_n_{c}"), F.min(c).alias(c), F.max(c).alias(f"_max_{c}")]
+    grouped = bars.groupBy(*keys, "date").agg(*aggs)
+    agree = F.lit(True)
+    for c in SERIES_VALUES:
+        same = (F.col(f"_n_{c}") == 0) | ((F.col(f"_n_{c}") == F.col("_rows")) & (F.col(c) == F.col(f"_max_{c}")))
+        agree = agree & same
+    kept = grouped.where(agree & F.col("close").isNotNull() & (F.col("close") > 0))
+    return kept.select(*keys, "date", *SERIES_VALUES)
 
 
 def series(spark: SparkSession, lake_path: str) -> DataFrame:
-    """S: ticker, date, open, high, low, close, volume."""
-    store = LakeViews(read_lake(spark, lake_path)).final_store(YAHOO)
-    return clean_series(store, ["ticker"])
+    """S: ticker, date, open, high, low, close, volume.
+
+    The store is partitioned by ticker once; the per-date cleanup and every
+    per-ticker window after it reuse that partitioning."""
+    store = LakeViews(read_lake(spark, lake_path), YAHOO).final_store(YAHOO)
+    return clean_series(store.repartition("ticker"), ["ticker"])
 
 
 def with_returns(s: DataFrame, keys: list[str]) -> DataFrame:
@@ -378,7 +392,7 @@ def run_pair_correlations(spark: SparkSession, lake_path: str, block: int = CORR
     block pairs it belongs to, and each block pair computes its correlation
     matrix from Gram products. No row per pair and date is ever built.
     """
-    views = LakeViews(read_lake(spark, lake_path))
+    views = LakeViews(read_lake(spark, lake_path), YAHOO)
     bars = views.saved_bars(YAHOO).select("run_id", "ticker", "date", "open", "high", "low", "close", "volume")
     clean = clean_series(bars, ["run_id", "ticker"])
     rets = with_returns(clean, ["run_id", "ticker"]).where(F.col("log_ret").isNotNull())

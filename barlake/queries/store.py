@@ -151,8 +151,8 @@ WINDOW v AS (PARTITION BY provider, symbol, date ORDER BY started_at, run_id)
 
 def restated_adjusted_closes(spark: SparkSession, lake_path: str) -> DataFrame:
     """Yahoo bars whose adjusted close differs between runs."""
-    views = LakeViews(read_lake(spark, lake_path))
-    bars = views.in_range_bars.where(F.col("provider") == YAHOO)
+    views = LakeViews(read_lake(spark, lake_path), YAHOO)
+    bars = views.in_range_bars
     stats = bars.groupBy("symbol", "date").agg(
         F.count_distinct("run_id").alias("n_runs"),
         F.count_distinct("adj_close").alias("n_values"),
@@ -172,8 +172,8 @@ FROM in_range_bars WHERE provider = 'yahoo' GROUP BY symbol, date HAVING count(D
 def implied_corporate_actions(spark: SparkSession, lake_path: str) -> DataFrame:
     """Split and dividend dates inferred from jumps in the adjusted-to-raw
     close ratio between consecutive dates of each ok Yahoo file."""
-    views = LakeViews(read_lake(spark, lake_path))
-    bars = views.ok_bars.where(F.col("provider") == YAHOO)
+    views = LakeViews(read_lake(spark, lake_path), YAHOO)
+    bars = views.ok_bars
     per_date = bars.groupBy(*FILE_KEY, "symbol", "date").agg(
         F.min_by(F.struct("close", "adj_close"), "line_no").alias("b")
     )
