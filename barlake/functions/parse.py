@@ -10,8 +10,6 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +27,6 @@ def is_real_date(text: Column) -> Column:
     return text.rlike(DATE_TEXT) & F.try_to_date(text, DATE_FORMAT).isNotNull()
 
 
-def is_number_or_empty(text: Column) -> Column:
-    return (text == F.lit("")) | text.rlike(DECIMAL_TEXT)
-
-
 def fields_of(line: Column) -> Column:
     """The comma-separated fields of a line, trailing empty fields kept."""
     return F.split(line, ",", -1)
@@ -43,13 +37,6 @@ def field(fields: Column, position: int) -> Column:
     return F.try_element_at(fields, F.lit(position))
 
 
-def line_is_good(fields: Column, layout: Layout) -> Column:
-    texts = [field(fields, i + 1) for i in range(layout.n_fields)]
-    checks = [F.size(fields) == F.lit(layout.n_fields), is_real_date(texts[0])]
-    checks += [is_number_or_empty(t) for t in texts[1:]]
-    return F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
-
-
 def line_pattern(layout: Layout) -> str:
     """One regular expression for a whole good data line of ``layout``: a
     YYYY-MM-DD date, then exactly the layout's number of comma-separated

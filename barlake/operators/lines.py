@@ -21,7 +21,6 @@ from barlake.sources.lake import Lake
 
 FILE_KEY = ["provider", "run_id", "file_name"]
 LINE_KEY = FILE_KEY + ["line_no"]
-BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
 def dedupe_landed_lines(lake: Lake) -> DataFrame:

@@ -150,6 +150,3 @@ def replay_with_stop(lake: Lake, root: str, stop_after_batches: int | None = Non
         pass
     return replay(lake, root, unit)
 
-
-def read_stores(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {p: ticker_csv.read_store(spark, root, LAYOUTS[p].store_folder) for p in PROVIDERS}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions.layout import EMPTY, OK, YAHOO
 from barlake.operators import selection as sel
-from barlake.operators.outcomes import FILE_KEY
 from barlake.operators.views import LakeViews
 from barlake.queries.base_sql import LAKE_CTES
 from barlake.sources.lake import read_lake
