@@ -2,8 +2,8 @@
 
 Layout: ``<root>/<folder>/ticker=<name>/part-*.csv`` with header
 ``Date,Open,High,Low,Close,Volume``, where folder is ``historical`` (Stooq) or
-``historico`` (Yahoo). Beside it, ``<root>/<folder>_manifest/ticker=<name>/``
-records which run each ticker's history came from.
+``historico`` (Yahoo). Beside it, ``<root>/<folder>_manifest/`` records which
+run each ticker's history came from (a small versioned table).
 
 Writes use dynamic partition overwrite: only the folders of tickers present in
 the written frame are replaced, everything else is kept, and an empty write
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.functions.layout import SAVED_COLUMNS, SAVED_HEADER
+from barlake.sinks import versioned
 
 STORE_SCHEMA = T.StructType(
     [T.StructField(h, T.DateType() if c == "date" else T.DoubleType()) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)]
@@ -77,13 +78,21 @@ def _write_files(bars: DataFrame, root: str, folder: str) -> None:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    (
-        manifest.repartition("ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ticker")
-        .parquet(_manifest_path(root, folder))
-    )
+    update_manifest(bars.sparkSession, _manifest_path(root, folder), manifest)
+
+
+def update_manifest(spark: SparkSession, path: str, refreshed: DataFrame) -> None:
+    """Record which run each refreshed ticker's history now comes from.
+
+    The manifest is one small table kept in numbered versions: the next
+    version holds the previous rows of every other ticker plus the refreshed
+    rows, and becomes current only once fully written."""
+    previous = versioned.read_current(spark, path)
+    rows = refreshed.select(*MANIFEST_COLUMNS)
+    if previous is not None:
+        kept = previous.select(*MANIFEST_COLUMNS).join(rows.select("ticker"), "ticker", "left_anti")
+        rows = kept.unionByName(rows)
+    versioned.write_next(spark, path, rows.coalesce(1))
 
 
 def read_ticker_csv(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -100,8 +109,11 @@ def read_ticker_csv(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    schema = "run_id bigint, n_rows bigint, first_date date, last_date date, ticker string"
-    return spark.read.schema(schema).parquet(_manifest_path(root, folder)).select(*MANIFEST_COLUMNS)
+    current = versioned.read_current(spark, _manifest_path(root, folder))
+    if current is None:
+        schema = "ticker string, run_id bigint, n_rows bigint, first_date date, last_date date"
+        return spark.createDataFrame([], schema)
+    return current.select(*MANIFEST_COLUMNS)
 
 
 def read_store(spark: SparkSession, root: str, folder: str) -> DataFrame:
