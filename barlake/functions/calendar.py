@@ -11,6 +11,12 @@ from barlake.functions.layout import STOOQ
 _MONDAY = "1970-01-05"
 
 
+def wall_clock(moment) -> Column:
+    """A zone-free timestamp literal for a naive datetime: the same wall-clock
+    value whatever the session or machine time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_run_range(provider: Column, day: Column, start: Column, end: Column) -> Column:
     """The run's requested range: Stooq includes the end day, Yahoo excludes it.
     A range whose start is after its end holds nothing."""

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.calendar import in_range_for
+from barlake.functions.calendar import in_range_for, wall_clock
 from barlake.functions.layout import (
     DEFAULT_START,
     LAYOUTS,
@@ -165,7 +165,7 @@ def refresh_tickers(lake: Lake, provider: str, run_id: int, root: str) -> DataFr
     row = runs.where(F.col("run_id") == F.lit(run_id)).select("started_at").first()
     if row is None:
         raise ValueError(f"run {run_id} is not a {provider} run")
-    started = F.lit(row["started_at"]).cast(runs.schema["started_at"].dataType)
+    started = wall_clock(row["started_at"])
     earlier = runs.where(
         (F.col("started_at") < started) | ((F.col("started_at") == started) & (F.col("run_id") < F.lit(run_id)))
     ).select("run_id")

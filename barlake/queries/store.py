@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.calendar import wall_clock
 from barlake.functions.layout import STOOQ, YAHOO
 from barlake.operators.lines import FILE_KEY
 from barlake.operators.selection import ALIAS_BROADCAST_MAX_ROWS, broadcast_if_small
@@ -78,8 +79,7 @@ def default_as_of(lake: Lake) -> datetime:
 
 
 def lake_as_of(lake: Lake, moment: datetime) -> Lake:
-    ts_type = lake.runs.schema["started_at"].dataType
-    at = F.lit(moment).cast(ts_type)
+    at = wall_clock(moment)
     return lake.with_tables(
         runs=lake.runs.where(F.col("started_at") <= at),
         landings=lake.landings.where(F.col("landed_at") <= at),
