@@ -74,6 +74,7 @@ def approx_top_symbols_by_lines(spark: SparkSession, lake_path: str) -> DataFram
     lines = dedupe_landed_lines(read_lake(spark, lake_path)).withColumn("symbol", symbol_of(F.col("file_name")))
     counts = lines.groupBy("provider", "symbol").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("provider").agg(F.sum("n").alias("total"))
+    # totals has one row per provider, so its size is fixed.
     joined = counts.join(F.broadcast(totals), "provider")
     return joined.where(F.col("n") >= F.col("total") * HEAVY_SHARE).select(
         "provider", "symbol", F.col("n").cast("double").alias("n_lines")

@@ -188,3 +188,23 @@ def test_resumed_replay_equals_uninterrupted(spark):
     store = ticker_csv.read_store(spark, root, "historical").collect()
     uninterrupted = ingest.stooq_ingest_all_runs(spark, lake, root=tempfile.mkdtemp(prefix="run-all-")).collect()
     assert sorted(map(tuple, store)) == sorted(map(tuple, uninterrupted))
+
+
+def test_upsert_is_idempotent_and_order_free(spark):
+    from barlake.operators.views import LakeViews, consolidated_output
+    from barlake.plans.ingest import narrow_to_run
+    from barlake.queries.store import CANDIDATE_COLUMNS, upsert_store
+    from barlake.sources.lake import read_lake
+
+    lake = read_lake(spark, _refresh_lake(spark))
+    runs = [LakeViews(narrow_to_run(lake, r)).in_range_bars.select(*CANDIDATE_COLUMNS) for r in (1, 2)]
+
+    def apply(order):
+        path = tempfile.mkdtemp(prefix="run-upsert-")
+        for k in order:
+            stored = upsert_store(spark, path, runs[k])
+        return sorted(map(tuple, consolidated_output(stored).collect()))
+
+    forward, backward, twice = apply([0, 1]), apply([1, 0]), apply([0, 1, 1, 0])
+    assert forward == backward == twice
+    assert {r[3] for r in forward if r[1] == "QQQ"} == {1, 2}
