@@ -31,8 +31,8 @@ class Layout:
         return 1 + len(self.value_columns)
 
 
-# Header lines, column order, folder names and file-name suffixes as each
-# provider and the original download scripts use them.
+# Header lines and column order as each provider writes them; folder names
+# and flat file-name suffixes of the saved per-ticker histories.
 STOOQ_LAYOUT = Layout(
     provider=STOOQ,
     header="Date,Open,High,Low,Close,Volume",
