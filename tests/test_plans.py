@@ -44,3 +44,13 @@ def test_each_line_table_is_scanned_at_most_once(spark, lake_small, job):
 def test_yahoo_analytics_do_not_read_stooq_lines(spark, lake_small):
     scans = _scans(_final_plan(analytics.daily_returns(spark, lake_small)))
     assert scans["stooq_lines"] == 0 and scans["yahoo_lines"] == 1
+
+
+def test_top_movers_are_limited_before_the_shuffle(spark, lake_small):
+    plan = _final_plan(analytics.top_movers_daily(spark, lake_small))
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    final = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line]
+    assert partial and final
+    between = lines[final[0]:partial[0]]
+    assert any("Exchange hashpartitioning(date" in line for line in between)
