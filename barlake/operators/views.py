@@ -206,14 +206,38 @@ class LakeViews:
         return merge_latest(self.in_range_bars)
 
 
-def merge_latest(in_range_bars: DataFrame) -> DataFrame:
+# Run precedence (start time, then run id) as one exact decimal key:
+# (microseconds since 1970 + 10^17) * 10^20 + (run id + 2^63). Both parts are
+# non-negative and the run id part is below 10^20, so comparing keys compares
+# (start time, run id); the key fits in 38 digits, and a fixed-width key lets
+# the merge run as a hash aggregation.
+RUN_ORDER_KEY = (
+    "(CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', started_at) AS DECIMAL(38,0))"
+    " + 100000000000000000) * 100000000000000000000"
+    " + (CAST(run_id AS DECIMAL(38,0)) + 9223372036854775808)"
+)
+MERGED_COLUMNS = ["run_id", "started_at", "line_no", *VALUE_COLUMNS]
+
+
+def merge_latest(candidates: DataFrame) -> DataFrame:
     """Latest-run-wins merge of candidate bars keyed by provider, symbol and
-    date. One grouped aggregation: map-side partial results keep a hot symbol
-    from landing whole on one task."""
-    order = F.struct(F.col("started_at"), F.col("run_id"), (-F.col("line_no")).alias("neg_line"))
-    values = F.struct("run_id", "started_at", "line_no", *VALUE_COLUMNS)
-    grouped = in_range_bars.groupBy("provider", "symbol", "date").agg(F.max_by(values, order).alias("v"))
-    return grouped.select("provider", "symbol", "date", "v.*")
+    date: per run the bar on the smallest line, then across runs the latest
+    by start time and run id.
+
+    Both steps are hash aggregations with fixed-width orderings (the line
+    number, then ``RUN_ORDER_KEY``), combined per task before the shuffle, so
+    a hot symbol never lands whole on one task. With ``file_name`` present
+    the first step groups by file, which the file partitioning of the lines
+    already satisfies."""
+    per_file = ["provider", "run_id", "file_name"] if "file_name" in candidates.columns else ["provider", "run_id"]
+    per_run = candidates.groupBy(*per_file, "symbol", "date", "started_at").agg(
+        F.min("line_no").alias("line_no"), *[F.min_by(c, "line_no").alias(c) for c in VALUE_COLUMNS]
+    )
+    keyed = per_run.withColumn("_order", F.expr(RUN_ORDER_KEY))
+    merged = keyed.groupBy("provider", "symbol", "date").agg(
+        *[F.max_by(c, "_order").alias(c) for c in MERGED_COLUMNS]
+    )
+    return merged.select("provider", "symbol", "date", *MERGED_COLUMNS)
 
 
 def consolidated_output(merged: DataFrame) -> DataFrame:
