@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import bpe, mixing, page_text, quality, simhash, top_k, toxicity, vector_dedup
+from barlake.llm import bpe, licenses, mixing, page_text, quality, simhash, top_k, toxicity, transcripts, vector_dedup
 from barlake.llm.common import read_table
 
 
@@ -71,3 +71,14 @@ def nearest_vectors(spark: SparkSession, lake_path: str) -> DataFrame:
 def page_main_text(spark: SparkSession, lake_path: str) -> DataFrame:
     """The main text of every page and its length."""
     return page_text.main_text(read_table(spark, lake_path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_turns(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Every conversation as canonical turns with recovered roles."""
+    return transcripts.canonical_turns(read_table(spark, lake_path, "conversations"))
+
+
+def license_scan(spark: SparkSession, lake_path: str) -> DataFrame:
+    """All licence notices in the documents."""
+    documents = read_table(spark, lake_path, "documents")
+    return licenses.license_notices(documents, licenses.train(documents))
