@@ -39,8 +39,8 @@ ANY_TEXT = regex.compile(SPLIT)
 #: \w and \d of the re module agree with the letters and numbers of Unicode.
 LATIN = re.compile("[\t-\r -\x7f\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*")
 LATIN_TEXT = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: Known matches and states are forgotten beyond these numbers, to bound memory.
-MOST_PIECES, MOST_STATES = 400_000, 200_000
+#: Known matches, states and token pairs are forgotten beyond these numbers, to bound memory.
+MOST_PIECES, MOST_STATES, MOST_PAIRS = 250_000, 100_000, 300_000
 #: Bytes of a match that may wait before the settled tokens are emitted, and
 #: tokens decoded at a time.
 PENDING, DECODED = 2048, 1 << 16
@@ -60,16 +60,21 @@ class Pieces(dict):
         return self.learn(piece)
 
 
+def read_tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token, from lines of a base64 token and its rank."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 class Transducer:
-    """Encoder and decoder for one rank file (base64 token and rank per line)."""
+    """Encoder for the tokens of one rank file."""
 
-    def __init__(self, rank_file: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+    def __init__(self, tokens: dict[int, bytes]):
+        self.tokens = tokens
+        self.ranks = {token: rank for rank, token in tokens.items()}
         self.longest = max(map(len, self.ranks))
         self.beginnings = {token[:n] for token in self.ranks for n in range(1, len(token))}
         self.edges_of: dict[int, tuple] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.pieces = Pieces(self._learn)
         self._restart()
 
@@ -83,8 +88,6 @@ class Transducer:
         self.known: dict[tuple, int] = {}
         self._state(b"", (), START)
 
-    # Encoding
-
     def encode(self, text: str) -> bytes:
         """The token ids as 32-bit numbers, one after the other."""
         split = LATIN_TEXT if LATIN.fullmatch(text) else ANY_TEXT
@@ -103,7 +106,7 @@ class Transducer:
     def _run(self, raw: bytes) -> list[int]:
         if len(self.states) > MOST_STATES:
             self._restart()
-        if len(self.apart) > 4 * MOST_STATES:
+        if len(self.apart) > MOST_PAIRS:
             self.apart.clear()
         out: list[int] = []
         state, ends = 0, []
@@ -190,7 +193,7 @@ class Transducer:
         They would merge across the seam if that comes before either grows on;
         of equal merges the leftmost is first.
         """
-        found = self.apart.get((left, right))
+        found = self.apart.get(left << 32 | right)
         if found is None:
             lasts, firsts = self._edges(left)[1], self._edges(right)[0]
             i = j = 0
@@ -207,23 +210,25 @@ class Transducer:
                     i += 1
                 else:
                     j += 1
-            self.apart[left, right] = found
+            self.apart[left << 32 | right] = found
         return found
 
-    # Decoding
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of these ids; bytes that are no UTF-8 become U+FFFD."""
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        runs = (ids[start : start + DECODED] for start in range(0, len(ids), DECODED))
-        text = [machine.decode(b"".join(map(self.tokens.__getitem__, run))) for run in runs]
-        return "".join(text) + machine.decode(b"", True)
+def decode(tokens: dict[int, bytes], ids: list[int]) -> str:
+    """The text of these ids; bytes that are no UTF-8 become U+FFFD."""
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    runs = (ids[start : start + DECODED] for start in range(0, len(ids), DECODED))
+    text = [machine.decode(b"".join(map(tokens.__getitem__, run))) for run in runs]
+    return "".join(text) + machine.decode(b"", True)
+
+
+# Kept from task to task by each Python worker.
+_tokens = lru_cache(1)(read_tokens)
 
 
 @lru_cache(1)
 def _transducer(rank_file: bytes) -> Transducer:
-    """One transducer per Python worker, kept from task to task."""
-    return Transducer(rank_file)
+    return Transducer(read_tokens(rank_file))
 
 
 def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY) -> Broadcast:
@@ -253,8 +258,8 @@ def bpe_decode(ids: str, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = _transducer(vocabulary.value)
+        tokens = _tokens(vocabulary.value)
         for batch in batches:
-            yield pa.array([machine.decode(value.as_py() or []) for value in batch], pa.string())
+            yield pa.array([decode(tokens, value.as_py() or []) for value in batch], pa.string())
 
     return decoded(F.col(ids))
