@@ -222,8 +222,10 @@ def decode(tokens: dict[int, bytes], ids: list[int]) -> str:
     return "".join(text) + machine.decode(b"", True)
 
 
-# Kept from task to task by each Python worker.
-_tokens = lru_cache(1)(read_tokens)
+@lru_cache(1)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """Kept from task to task by each Python worker, like the transducer."""
+    return read_tokens(rank_file)
 
 
 @lru_cache(1)

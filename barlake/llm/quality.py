@@ -66,9 +66,10 @@ def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _responses(data: np.ndarray, start: int, end: int, weights: dict) -> np.ndarray:
-    """Filter responses at each byte of the blocks from start to end."""
-    part = data[start * BLOCK : end * BLOCK + WIDTH - 1]
-    part = np.concatenate((part, np.zeros((end - start) * BLOCK + WIDTH - 1 - len(part), np.uint8)))
+    """Filter responses to the window that ends at each byte of the blocks from
+    start to end. Before each text there are zeros, never another text."""
+    part = data[max(0, start * BLOCK - WIDTH + 1) : end * BLOCK]
+    part = np.concatenate((np.zeros((end - start) * BLOCK + WIDTH - 1 - len(part), np.uint8), part))
     size = (end - start) * BLOCK
     total = weights["filters"][0].take(part[:size], axis=0)
     for k in range(1, WIDTH):
@@ -160,7 +161,7 @@ def _slopes(texts: list[bytes], truth: np.ndarray, weights: dict) -> dict[str, n
     column = np.broadcast_to(np.arange(FILTERS), to_chunks.shape)
     block = best[:, :, None] + won[best]
     place = block * BLOCK + at[block, column]
-    padded = np.append(data, np.zeros(WIDTH, np.uint8))
+    padded = np.concatenate((np.zeros(WIDTH - 1, np.uint8), data))
     slopes["filters"] = np.stack(
         [
             np.bincount(
