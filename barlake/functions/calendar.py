@@ -46,3 +46,14 @@ def is_weekday(day: Column) -> Column:
 
 def day_name(day: Column) -> Column:
     return F.date_format(day, "EEEE")
+
+
+def epoch_micros(moment: str) -> str:
+    """SQL for the microseconds from 1970 to a zone-free timestamp, as a
+    decimal. It uses the fields of the timestamp only, so it does not depend on
+    the session's time zone, whose clock changes would shift some moments."""
+    return (
+        f"(CAST(datediff(CAST({moment} AS DATE), DATE'1970-01-01') AS DECIMAL(20,0)) * 86400000000"
+        f" + CAST(hour({moment}) * 3600 + minute({moment}) * 60 AS DECIMAL(20,0)) * 1000000"
+        f" + CAST(extract(SECOND FROM {moment}) * 1000000 AS DECIMAL(20,0)))"
+    )

@@ -61,8 +61,6 @@ SAVED_HEADER = ("Date", "Open", "High", "Low", "Close", "Volume")
 DEFAULT_START = date(2021, 1, 1)
 STOOQ_DEFAULT_WATCHLIST = ("VOO", "QQQ", "SCHD")
 YAHOO_DEFAULT_WATCHLIST = ("^GSPC", "QQQ", "SCHD")
-# Stooq knows the S&P 500 as ^SPX; both names below are looked up under it.
-DEFAULT_STOOQ_ALIASES = (("VOO", "^SPX"), ("^GSPC", "^SPX"))
 
 # Outcome labels of a landed file and of a requested ticker.
 OK, EMPTY, ERROR = "ok", "empty", "error"

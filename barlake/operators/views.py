@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.calendar import in_run_range
+from barlake.functions.calendar import epoch_micros, in_run_range
 from barlake.functions.layout import EMPTY, ERROR, OK, STOOQ, STOOQ_LAYOUT, YAHOO, YAHOO_LAYOUT
 from barlake.functions.parse import symbol_of
 from barlake.operators.adjust import adjusted_columns
@@ -168,23 +168,24 @@ class LakeViews:
         Yahoo, per run and ticker."""
         return self.bars_for(self.ok_keys(provider), provider)
 
-    def final_store(self, provider: str) -> DataFrame:
+    def final_keys(self, provider: str) -> DataFrame:
         """Replaying every run of the provider in start order leaves, per
-        ticker, the bars of the last run in which the ticker was ok. This is
-        that result in one set-based job: pick the last ok run per ticker
-        among the small per-ticker outcomes, then fetch only its bars by file
-        key."""
+        ticker, the bars of the last run in which the ticker was ok: the file
+        and run that each ticker's final history comes from."""
         ok = self.report_full.where((F.col("status") == OK) & (F.col("provider") == provider))
         last = ok.groupBy("ticker").agg(
             F.max_by(F.struct("run_id", "landed_file"), F.struct("started_at", "run_id")).alias("last")
         )
-        keys = last.select(
+        return last.select(
             F.lit(provider).alias("provider"),
             F.col("last.run_id").alias("run_id"),
             F.col("last.landed_file").alias("file_name"),
             "ticker",
         )
-        bars = self.bars_for(keys, provider)
+
+    def final_store(self, provider: str) -> DataFrame:
+        """The bars of the final histories, fetched by file key."""
+        bars = self.bars_for(self.final_keys(provider), provider)
         return bars.select("ticker", "run_id", "date", *SAVED_VALUES, "line_no")
 
     @cached_property
@@ -212,7 +213,7 @@ class LakeViews:
 # (start time, run id); the key fits in 38 digits, and a fixed-width key lets
 # the merge run as a hash aggregation.
 RUN_ORDER_KEY = (
-    "(CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', started_at) AS DECIMAL(38,0))"
+    f"(CAST({epoch_micros('started_at')} AS DECIMAL(38,0))"
     " + 100000000000000000) * 100000000000000000000"
     " + (CAST(run_id AS DECIMAL(38,0)) + 9223372036854775808)"
 )

@@ -128,6 +128,13 @@ def default_history(
     return ticker_csv.sort_chronological(out)
 
 
+def _only_files(lake: Lake, keys: DataFrame) -> Lake:
+    """The lake with the lines and listings of the given files only."""
+    files = keys.select("run_id", "file_name").distinct()
+    tables = {name: getattr(lake, name) for name in ("landings", "stooq_lines", "yahoo_lines")}
+    return lake.with_tables(**{name: t.join(files, ["run_id", "file_name"], "left_semi") for name, t in tables.items()})
+
+
 def ingest_all_runs(lake: Lake, provider: str, root: str | None = None) -> DataFrame:
     """Final content of the provider's saved store after every run, applied in
     start order: per ticker, the in-range bars of its last ok run.
@@ -138,17 +145,21 @@ def ingest_all_runs(lake: Lake, provider: str, root: str | None = None) -> DataF
     """
     layout = LAYOUTS[provider]
     views = LakeViews(lake, provider)
-    store = views.final_store(provider).select("ticker", "run_id", "date", *SAVED_VALUES)
     if root is None:
-        return store
+        return views.final_store(provider).select("ticker", "run_id", "date", *SAVED_VALUES)
     # The per-file verdicts are small and feed both the store and the
-    # reports; keeping them avoids judging the lines twice.
+    # reports; keeping them avoids judging the lines twice. Only the files that
+    # final histories come from are parsed again, to be written.
     views.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = views.final_keys(provider).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        store = LakeViews(_only_files(lake, keys), provider).bars_for(keys, provider)
+        store = store.select("ticker", "run_id", "date", *SAVED_VALUES)
         ticker_csv.write_ticker_csv(store, root, layout.store_folder)
         reports = views.report.where(F.col("provider") == provider)
         reports.write.mode("overwrite").partitionBy("provider").parquet(f"{root.rstrip('/')}/reports_{provider}")
     finally:
+        keys.unpersist()
         views.outcomes.unpersist()
     return ticker_csv.read_store(lake.spark, root, layout.store_folder)
 

@@ -3,31 +3,41 @@
 Runs are applied in start order in time batches (calendar quarters of
 ``started_at`` by default). Applying a batch equals applying its runs one by
 one: each ticker that was ok in the batch is replaced whole by its last ok
-run's bars. A batch is one Spark job per store plus its report partition;
-the batch is recorded as done only after both are written.
-
-Before the first batch the lake is judged once and the result staged as
-Parquet under ``<root>/_replay/`` partitioned by batch, so each batch reads
-only its own partition and no batch re-parses the lines. On restart,
-completed batches are skipped and an interrupted batch is redone whole; its
-writes replace exactly the same ticker folders and report partition, so
-nothing is applied twice and nothing out of order. Ticker folders are
-swapped in by Spark's commit, so a stop never leaves a half-written folder
-visible.
+run's bars.
+
+``<root>/_replay/progress`` records every run that was applied. A replay takes
+the runs that are not recorded yet, whenever they landed, judges them once and
+stages their reports and bars by batch. A run that lands after later runs were
+applied does not undo them: a ticker's history is replaced only by a later run
+than the one it came from. After a stop, the interrupted batch is redone whole.
+Its reports carry the id of the attempt that wrote them and count only if
+progress names that attempt, so each run is reported once.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from barlake.functions.layout import LAYOUTS, OK, PROVIDERS
 from barlake.operators.views import SAVED_VALUES, LakeViews
+from barlake.plans.ingest import narrow_to_runs
 from barlake.sinks import ticker_csv
 from barlake.sources.lake import Lake
 
 REPORT_COLUMNS = ["provider", "run_id", "ticker", "symbol", "status", "n_rows", "file_name", "error"]
+STAGED_REPORTS = (
+    "provider string, run_id bigint, ticker string, symbol string, status string, n_rows bigint, file_name string, "
+    "error string, started_at timestamp_ntz, batch string"
+)
+STAGED_BARS = (
+    "provider string, ticker string, run_id bigint, started_at timestamp_ntz, date date, open double, high double, "
+    "low double, close double, volume double, batch string"
+)
 BATCH_FORMATS = {"month": "yyyy-MM", "quarter": None}
 
 
@@ -43,13 +53,7 @@ def batch_of(started_at, unit: str):
 
 def _paths(root: str) -> dict[str, str]:
     base = root.rstrip("/")
-    return {
-        "bars": f"{base}/_replay/bars",
-        "reports_in": f"{base}/_replay/reports",
-        "prepared": f"{base}/_replay/prepared",
-        "progress": f"{base}/_replay/progress",
-        "reports": f"{base}/reports",
-    }
+    return {"progress": f"{base}/_replay/progress", "reports": f"{base}/reports"}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,93 +64,86 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def prepare(lake: Lake, root: str, unit: str = "quarter") -> None:
-    """Judge the lake once and stage every run's report and saved bars."""
-    spark = lake.spark
-    paths = _paths(root)
-    if _exists(spark, paths["prepared"]):
-        return
-    views = LakeViews(lake)
-    reports = views.report_full.withColumn("batch", batch_of(F.col("started_at"), unit))
-    reports.select(*REPORT_COLUMNS, "started_at", "batch").write.mode("overwrite").partitionBy("batch").parquet(
-        paths["reports_in"]
-    )
-    bars = None
-    for provider in PROVIDERS:
-        part = views.saved_bars(provider).select(
-            "provider", "ticker", "run_id", "started_at", "date", *SAVED_VALUES
-        )
-        bars = part if bars is None else bars.unionByName(part)
-    bars.withColumn("batch", batch_of(F.col("started_at"), unit)).write.mode("overwrite").partitionBy(
-        "batch"
-    ).parquet(paths["bars"])
-    spark.createDataFrame([("prepared",)], "state string").write.mode("overwrite").parquet(paths["prepared"])
-
-
-def completed_batches(spark: SparkSession, root: str) -> set[str]:
+def pending_runs(lake: Lake, root: str) -> DataFrame:
+    """The runs that no earlier replay has recorded."""
     path = _paths(root)["progress"]
-    if not _exists(spark, path):
-        return set()
-    return {r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect()}
-
-
-def apply_batch(spark: SparkSession, root: str, batch: str, stop_before_commit: bool = False) -> None:
-    paths = _paths(root)
-    reports = spark.read.parquet(paths["reports_in"]).where(F.col("batch") == batch)
-    bars = spark.read.parquet(paths["bars"]).where(F.col("batch") == batch)
+    if not _exists(lake.spark, path):
+        return lake.runs
+    return lake.runs.join(lake.spark.read.parquet(path).select("run_id"), "run_id", "left_anti")
+
+
+def stage(lake: Lake, root: str, unit: str) -> str:
+    """Judge the pending runs and write their reports and bars by batch, in a
+    new folder."""
+    runs = pending_runs(lake, root)
+    views = LakeViews(narrow_to_runs(lake, runs))
+    staged = f"{root.rstrip('/')}/_replay/staged-{uuid.uuid4().hex[:12]}"
+    batch = batch_of(F.col("started_at"), unit)
+    runs.select("run_id", "provider", "started_at", batch.alias("batch")).write.parquet(f"{staged}/runs")
+    reports = views.report_full.withColumn("batch", batch).select(*REPORT_COLUMNS, "started_at", "batch")
+    reports.write.partitionBy("batch").parquet(f"{staged}/reports")
+    columns = ["provider", "ticker", "run_id", "started_at", "date", *SAVED_VALUES]
+    parts = [views.saved_bars(provider).select(*columns) for provider in PROVIDERS]
+    bars = reduce(DataFrame.unionByName, parts).withColumn("batch", batch)
+    bars.write.partitionBy("batch").parquet(f"{staged}/bars")
+    return staged
+
+
+def _later_than_saved(last: DataFrame, all_runs: DataFrame, root: str, folder: str) -> DataFrame:
+    """The tickers whose saved history does not come from an even later run."""
+    saved = ticker_csv.read_manifest(last.sparkSession, root, folder).select("ticker", "run_id").join(all_runs, "run_id")
+    newer = saved.select(F.col("ticker").alias("saved"), F.struct("started_at", "run_id").alias("saved_run"))
+    is_newer = (F.col("ticker") == F.col("saved")) & (F.col("saved_run") > F.struct("started_at", "run_id"))
+    return last.join(newer, is_newer, "left_anti")
+
+
+def apply_batch(lake: Lake, root: str, staged: str, batch: str, stop_before_commit: bool = False) -> None:
+    spark, paths = lake.spark, _paths(root)
+    of_batch = F.col("batch") == batch
+    reports = spark.read.schema(STAGED_REPORTS).parquet(f"{staged}/reports").where(of_batch)
+    bars = spark.read.schema(STAGED_BARS).parquet(f"{staged}/bars").where(of_batch)
     for provider in PROVIDERS:
+        folder = LAYOUTS[provider].store_folder
         ok = reports.where((F.col("provider") == provider) & (F.col("status") == OK))
-        last = ok.groupBy("ticker").agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
-        chosen = bars.where(F.col("provider") == provider).join(last, ["ticker", "run_id"])
-        store_rows = chosen.select("ticker", "run_id", "date", *SAVED_VALUES)
-        ticker_csv.write_ticker_csv(store_rows, root, LAYOUTS[provider].store_folder)
+        last = ok.groupBy("ticker").agg(F.max(F.struct("started_at", "run_id")).alias("last")).select("ticker", "last.*")
+        last = _later_than_saved(last, lake.runs.select("run_id", "started_at"), root, folder)
+        chosen = bars.where(F.col("provider") == provider).join(last.select("ticker", "run_id"), ["ticker", "run_id"])
+        ticker_csv.write_ticker_csv(chosen.select("ticker", "run_id", "date", *SAVED_VALUES), root, folder)
     if stop_before_commit:
         raise ReplayStopped(f"stopped while applying batch {batch}")
-    (
-        reports.select(*REPORT_COLUMNS, "batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(paths["reports"])
-    )
-    spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(paths["progress"])
+    attempt = F.lit(uuid.uuid4().hex).alias("attempt")
+    reports.select(*REPORT_COLUMNS, attempt).write.mode("append").parquet(paths["reports"])
+    runs = spark.read.parquet(f"{staged}/runs").where(of_batch)
+    runs.select("run_id", "batch", attempt).write.mode("append").parquet(paths["progress"])
 
 
 def replay(lake: Lake, root: str, unit: str = "quarter", stop_after_batches: int | None = None) -> DataFrame:
-    """Apply all runs in start order, resuming from recorded progress.
+    """Apply all runs that are not recorded yet, in start order, and return the
+    reports of all runs.
 
     ``stop_after_batches=k`` stops inside batch k+1, after its store writes
     and before its report and progress are recorded.
     """
-    spark = lake.spark
-    prepare(lake, root, unit)
-    paths = _paths(root)
-    batches = sorted(
-        r["batch"] for r in spark.read.parquet(paths["reports_in"]).select("batch").distinct().collect()
-    )
-    done = completed_batches(spark, root)
-    for index, batch in enumerate(batches):
-        if batch in done:
-            continue
-        stop = stop_after_batches is not None and index == stop_after_batches
-        apply_batch(spark, root, batch, stop_before_commit=stop)
-    return read_reports(spark, root)
+    staged = stage(lake, root, unit)
+    batches = lake.spark.read.parquet(f"{staged}/runs").select("batch").distinct().collect()
+    for index, (batch,) in enumerate(sorted(batches)):
+        apply_batch(lake, root, staged, batch, stop_before_commit=index == stop_after_batches)
+    return read_reports(lake.spark, root)
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["reports"]).select(*REPORT_COLUMNS)
+    paths = _paths(root)
+    applied = spark.read.parquet(paths["progress"]).select("run_id", "attempt")
+    return spark.read.parquet(paths["reports"]).join(applied, ["run_id", "attempt"], "left_semi").select(*REPORT_COLUMNS)
 
 
 def replay_with_stop(lake: Lake, root: str, stop_after_batches: int | None = None, unit: str = "quarter") -> DataFrame:
     """Run a replay that stops part way, then restart it to the end."""
-    spark = lake.spark
     if stop_after_batches is None:
-        prepare(lake, root, unit)
-        n = spark.read.parquet(_paths(root)["reports_in"]).select("batch").distinct().count()
-        stop_after_batches = n // 2
+        batches = lake.runs.select(batch_of(F.col("started_at"), unit)).distinct().count()
+        stop_after_batches = batches // 2
     try:
         replay(lake, root, unit, stop_after_batches)
     except ReplayStopped:
         pass
     return replay(lake, root, unit)
-

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.layout import OK
 from barlake.functions.parse import symbol_of
-from barlake.operators.lines import dedupe_landed_lines
+from barlake.operators.lines import LINE_KEY
 from barlake.operators.views import LakeViews, consolidated_output
 from barlake.queries.analytics import series, with_returns
 from barlake.queries.base_sql import LAKE_CTES
@@ -71,7 +71,8 @@ def approx_top_symbols_by_lines(spark: SparkSession, lake_path: str) -> DataFram
 
     Counts are exact here (map-side combined, so a symbol holding a large
     share of the lake is pre-aggregated in every task)."""
-    lines = dedupe_landed_lines(read_lake(spark, lake_path)).withColumn("symbol", symbol_of(F.col("file_name")))
+    lines = read_lake(spark, lake_path).lines().select(*LINE_KEY).distinct()
+    lines = lines.withColumn("symbol", symbol_of(F.col("file_name")))
     counts = lines.groupBy("provider", "symbol").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("provider").agg(F.sum("n").alias("total"))
     # totals has one row per provider, so its size is fixed.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.calendar import epoch_micros
 from barlake.functions.layout import STOOQ_LAYOUT, YAHOO_LAYOUT
 from barlake.operators import lines as line_ops
 from barlake.operators import outcomes as outcome_ops
@@ -122,8 +123,7 @@ def header_layout_mismatches(spark: SparkSession, lake_path: str) -> DataFrame:
     """Files whose first non-empty line is not the provider's header, told
     apart as html pages, wrong headers and provider messages."""
     lake = read_lake(spark, lake_path)
-    lines = lake.lines().where(F.col("line") != "").repartition(*FILE_KEY).dropDuplicates(line_ops.LINE_KEY)
-    first = lines.groupBy(*FILE_KEY).agg(F.min_by("line", "line_no").alias("first_line"))
+    first = lake.lines().where(F.col("line") != "").groupBy(*FILE_KEY).agg(F.min_by("line", "line_no").alias("first_line"))
     listed = outcome_ops.landed_files(lake)
     expected = F.when(F.col("provider") == "stooq", STOOQ_LAYOUT.header).otherwise(YAHOO_LAYOUT.header)
     kind = (
@@ -159,8 +159,8 @@ def landing_size_check(spark: SparkSession, lake_path: str) -> DataFrame:
     """Listed files whose size disagrees with the bytes of their stored lines
     (UTF-8 length plus one newline per line)."""
     lake = read_lake(spark, lake_path)
-    lines = lake.lines().repartition(*FILE_KEY).dropDuplicates(line_ops.LINE_KEY)
-    stored = lines.groupBy(*FILE_KEY).agg(F.sum(F.octet_length("line") + 1).alias("stored_bytes"))
+    sizes = lake.lines().select(*line_ops.LINE_KEY, (F.octet_length("line") + 1).alias("bytes"))
+    stored = sizes.distinct().groupBy(*FILE_KEY).agg(F.sum("bytes").alias("stored_bytes"))
     listed = lake.landings.select(*FILE_KEY, "size_bytes").distinct()
     joined = listed.join(stored, FILE_KEY, "left").withColumn(
         "stored_bytes", F.coalesce(F.col("stored_bytes"), F.lit(0)).cast("bigint")
@@ -189,7 +189,7 @@ def late_landings(spark: SparkSession, lake_path: str) -> DataFrame:
     lake = read_lake(spark, lake_path)
     listed = lake.landings.select(*FILE_KEY, "landed_at").distinct()
     runs = lake.runs.select("run_id", "started_at")
-    micros = F.expr("timestampdiff(MICROSECOND, started_at, landed_at)")
+    micros = F.expr(f"CAST({epoch_micros('landed_at')} - {epoch_micros('started_at')} AS DOUBLE)")
     return (
         listed.join(runs, "run_id")
         .withColumn("delay_hours", micros / F.lit(3_600_000_000.0))

@@ -89,7 +89,7 @@ SELECT provider, run_id, ticker, n_rows FROM report_full WHERE status = 'ok'
 def missing_tickers(spark: SparkSession, lake_path: str) -> DataFrame:
     """Yahoo tickers that came back with no data, apart from failed files:
     no file, a file without bars, or bars all outside the range."""
-    report = LakeViews(read_lake(spark, lake_path)).report_full
+    report = LakeViews(read_lake(spark, lake_path), YAHOO).report_full
     reason = (
         F.when(F.col("file_status").isNull(), "no_file")
         .when(F.col("file_status") == EMPTY, "no_bars")

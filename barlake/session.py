@@ -40,13 +40,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def apply_conf(spark: SparkSession) -> None:
-    """Apply the settings that are safe to change on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.") and key != "spark.sql.session.timeZone":
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

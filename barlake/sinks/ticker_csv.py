@@ -1,14 +1,16 @@
 """The saved per-ticker history: one CSV folder per ticker, rows oldest first.
 
-Layout: ``<root>/<folder>/ticker=<name>/part-*.csv`` with header
+Layout: ``<root>/<folder>/refresh=<id>/ticker=<name>/part-*.csv`` with header
 ``Date,Open,High,Low,Close,Volume``, where folder is ``historical`` (Stooq) or
-``historico`` (Yahoo). Beside it, ``<root>/<folder>_manifest/`` records which
-run each ticker's history came from (a small versioned table).
+``historico`` (Yahoo). Beside it, ``<root>/<folder>_manifest/`` (a small
+versioned table) names the refresh and the run that each ticker's history comes
+from.
 
-Writes use dynamic partition overwrite: only the folders of tickers present in
-the written frame are replaced, everything else is kept, and an empty write
-changes nothing. Spark stages the new folders and swaps them in at job commit,
-so readers never see a half-written ticker.
+A refresh writes the folders of its tickers only, and they count once the next
+version of the manifest names them. So readers see the histories from before the
+refresh or those after it, wherever a write stops; everything else is kept, and
+an empty write changes nothing. Folders that no longer count stay on disk until
+somebody removes them.
 
 Bars are hash-partitioned by ticker and sorted by (ticker, date) inside each
 task, so each ticker's folder holds one file in date order without a global
@@ -18,8 +20,10 @@ bounded however many runs the lake holds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +32,12 @@ from barlake.sinks import versioned
 
 STORE_SCHEMA = T.StructType(
     [T.StructField(h, T.DateType() if c == "date" else T.DoubleType()) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)]
-    + [T.StructField("ticker", T.StringType())]
+    + [T.StructField("refresh", T.StringType()), T.StructField("ticker", T.StringType())]
 )
-MANIFEST_COLUMNS = ["ticker", "run_id", "n_rows", "first_date", "last_date"]
+MANIFEST_COLUMNS = ["ticker", "run_id", "n_rows", "first_date", "last_date", "refresh"]
+# Spark names the folder of an empty string like that of null. So the empty
+# ticker, and any that starts with this mark, gets the mark in front.
+MARK = "~"
 
 
 def _store_path(root: str, folder: str) -> str:
@@ -60,23 +67,24 @@ def write_ticker_csv(bars: DataFrame, root: str, folder: str) -> None:
 
 
 def _write_files(bars: DataFrame, root: str, folder: str) -> None:
-    ordered = sort_chronological(bars)
-    csv_rows = ordered.select(
-        *[F.col(c).alias(h) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)], F.col("ticker")
+    refresh = f"r{uuid.uuid4().hex}"
+    named = F.when((F.col("ticker") == "") | F.col("ticker").startswith(MARK), F.concat(F.lit(MARK), "ticker"))
+    csv_rows = sort_chronological(bars).select(
+        *[F.col(c).alias(h) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)],
+        F.coalesce(named, F.col("ticker")).alias("ticker"),
     )
     (
-        csv_rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        csv_rows.write.option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .partitionBy("ticker")
-        .csv(_store_path(root, folder))
+        .csv(f"{_store_path(root, folder)}/refresh={refresh}")
     )
     manifest = bars.groupBy("ticker").agg(
         F.max("run_id").alias("run_id"),
         F.count(F.lit(1)).alias("n_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
+        F.lit(refresh).alias("refresh"),
     )
     update_manifest(bars.sparkSession, _manifest_path(root, folder), manifest)
 
@@ -92,12 +100,12 @@ def update_manifest(spark: SparkSession, path: str, refreshed: DataFrame) -> Non
     if previous is not None:
         kept = previous.select(*MANIFEST_COLUMNS).join(rows.select("ticker"), "ticker", "left_anti")
         rows = kept.unionByName(rows)
-    versioned.write_next(spark, path, rows.coalesce(1))
+    versioned.write_next(spark, path, rows)
 
 
-def read_ticker_csv(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Saved bars read back with a fixed schema; ``ticker`` stays a string
-    (so names such as 0700 keep their leading zero)."""
+def _read_files(spark: SparkSession, root: str, folder: str, *extra: Column) -> DataFrame:
+    """The files' rows that count, with the run they came from. Tickers are read
+    as strings, so names such as 0700 keep their leading zero."""
     raw = (
         spark.read.schema(STORE_SCHEMA)
         .option("header", True)
@@ -105,22 +113,30 @@ def read_ticker_csv(spark: SparkSession, root: str, folder: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(_store_path(root, folder))
     )
-    return raw.select("ticker", *[F.col(h).alias(c) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)])
+    plain = F.when(F.col("ticker").startswith(MARK), F.substring("ticker", 2, 1 << 30)).otherwise(F.col("ticker"))
+    rows = raw.select(
+        plain.alias("ticker"), "refresh", *[F.col(h).alias(c) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)], *extra
+    )
+    current = read_manifest(spark, root, folder).select("ticker", "refresh", "run_id")
+    return rows.join(current, ["ticker", "refresh"]).drop("refresh")
+
+
+def read_ticker_csv(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Saved bars read back with a fixed schema."""
+    return _read_files(spark, root, folder).select("ticker", *SAVED_COLUMNS)
 
 
 def read_manifest(spark: SparkSession, root: str, folder: str) -> DataFrame:
     current = versioned.read_current(spark, _manifest_path(root, folder))
     if current is None:
-        schema = "ticker string, run_id bigint, n_rows bigint, first_date date, last_date date"
+        schema = "ticker string, run_id bigint, n_rows bigint, first_date date, last_date date, refresh string"
         return spark.createDataFrame([], schema)
     return current.select(*MANIFEST_COLUMNS)
 
 
 def read_store(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The store's bars with the run each ticker's history came from."""
-    bars = read_ticker_csv(spark, root, folder)
-    runs = read_manifest(spark, root, folder).select("ticker", "run_id")
-    return bars.join(runs, "ticker").select("ticker", "run_id", *SAVED_COLUMNS)
+    return _read_files(spark, root, folder).select("ticker", "run_id", *SAVED_COLUMNS)
 
 
 def file_positions(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -131,9 +147,10 @@ def file_positions(spark: SparkSession, root: str, folder: str) -> DataFrame:
     their start offset, so (file, split start, row id within the task) is the
     file order even when one file is read in several splits.
     """
-    rows = read_ticker_csv(spark, root, folder).select(
-        "ticker",
-        "date",
+    rows = _read_files(
+        spark,
+        root,
+        folder,
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),

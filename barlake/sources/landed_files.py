@@ -23,6 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The modification time as a UTC clock shows it, whatever the session's time zone.
+UTC_CLOCK = (
+    "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST(unix_micros(modificationTime) / 1000000BD AS DECIMAL(18,6)))"
+)
 PARTITION_SCHEMA = "provider string, run_id bigint"
 
 
@@ -48,7 +52,7 @@ def read_landings(spark: SparkSession, root: str) -> DataFrame:
         "provider",
         _decoded_name(F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.expr(UTC_CLOCK).alias("landed_at"),
     )
 
 

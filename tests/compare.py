@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import numpy as np
@@ -17,6 +18,8 @@ def duck_lake(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in LAKE_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
+    if os.path.exists(f"{path}/requests.parquet"):
+        con.execute(f"CREATE VIEW requests AS SELECT * FROM read_parquet('{path}/requests.parquet')")
     return con
 
 

@@ -6,6 +6,7 @@ Every ticker, price and file body here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -93,14 +94,12 @@ def test_written_files_keep_names_order_and_values(spark, odd_lake):
     ok = sorted(r["ticker"] for r in report if r["status"] == "ok")
     saved = ticker_csv.read_store(spark, root, "historical")
     assert sorted({r["ticker"] for r in saved.collect()}) == ok
-    folders = os.listdir(os.path.join(root, "historical"))
-    assert len([f for f in folders if f.startswith("ticker=")]) == len(ok)
+    folders = glob.glob(os.path.join(root, "historical", "refresh=*", "ticker=*"))
+    assert len(folders) == len(ok)
     for folder in folders:
-        if not folder.startswith("ticker="):
-            continue
-        parts = [p for p in os.listdir(os.path.join(root, "historical", folder)) if p.endswith(".csv")]
+        parts = [p for p in os.listdir(folder) if p.endswith(".csv")]
         assert len(parts) == 1
-        with open(os.path.join(root, "historical", folder, parts[0])) as fh:
+        with open(os.path.join(folder, parts[0])) as fh:
             lines = fh.read().splitlines()
         assert lines[0] == "Date,Open,High,Low,Close,Volume"
         dates = [ln.split(",")[0] for ln in lines[1:]]
