@@ -40,7 +40,7 @@ ANY_TEXT = regex.compile(SPLIT)
 LATIN = re.compile("[\t-\r -\x7f\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*")
 LATIN_TEXT = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Known matches, states and token pairs are forgotten beyond these numbers, to bound memory.
-MOST_PIECES, MOST_STATES, MOST_PAIRS = 250_000, 100_000, 300_000
+MOST_PIECES, MOST_STATES, MOST_PAIRS = 200_000, 180_000, 300_000
 #: Bytes of a match that may wait before the settled tokens are emitted, and
 #: tokens decoded at a time.
 PENDING, DECODED = 2048, 1 << 16
@@ -76,16 +76,18 @@ class Transducer:
         self.edges_of: dict[int, tuple] = {}
         self.apart: dict[int, bool] = {}
         self.pieces = Pieces(self._learn)
+        self.steps: dict[int, int] = {}
+        self.states: list[tuple[bytes, tuple[int, ...], int]] = []
+        self.ends: list[int] = []
+        self.known: dict[tuple, int] = {}
         self._restart()
 
     def _restart(self) -> None:
         """Forget all states but the first. A state is the bytes that may begin
         a longer token, the token before each place where one may begin, and the
         token that ends here."""
-        self.steps: dict[int, int] = {}
-        self.states: list[tuple[bytes, tuple[int, ...], int]] = []
-        self.ends: list[int] = []
-        self.known: dict[tuple, int] = {}
+        for kept in (self.steps, self.states, self.ends, self.known):
+            kept.clear()
         self._state(b"", (), START)
 
     def encode(self, text: str) -> bytes:
@@ -109,11 +111,11 @@ class Transducer:
         if len(self.apart) > MOST_PAIRS:
             self.apart.clear()
         out: list[int] = []
-        state, ends = 0, []
+        state, ends, steps, ends_at = 0, [], self.steps, self.ends
         for byte in raw:
-            following = self.steps.get(state << 8 | byte)
+            following = steps.get(state << 8 | byte)
             state = self._step(state, byte) if following is None else following
-            ends.append(self.ends[state])
+            ends.append(ends_at[state])
             if len(ends) > PENDING:
                 cut = self._settled(ends)
                 out += self._trace(ends, cut)
@@ -144,14 +146,15 @@ class Transducer:
         """The state that ``byte`` leads to, made if it is new."""
         recent, before, end = self.states[state]
         recent, before = recent + bytes((byte,)), (*before, end)
-        for start, previous in enumerate(before):
-            token = self.ranks.get(recent[start:]) if previous != CLOSED else None
-            if token is not None and (start == len(recent) - 1 or self._edges(token)):
+        tails = [recent[start:] for start in range(len(recent))]
+        for tail, previous in zip(tails, before):
+            token = self.ranks.get(tail) if previous != CLOSED else None
+            if token is not None and (len(tail) == 1 or self._edges(token)):
                 if previous == START or self._stay_apart(previous, token):
                     break
-        live = [recent[start:] in self.beginnings for start in range(len(recent))]
+        live = [tail in self.beginnings for tail in tails]
         first = live.index(True) if True in live else len(recent)
-        before = tuple(previous if open_ else CLOSED for previous, open_ in zip(before[first:], live[first:]))
+        before = tuple([previous if open_ else CLOSED for previous, open_ in zip(before[first:], live[first:])])
         new = self.steps[state << 8 | byte] = self._state(recent[first:], before, token)
         return new
 

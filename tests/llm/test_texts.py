@@ -30,6 +30,18 @@ def test_bpe_gives_the_library_s_tokens_and_the_text_back(spark, documents):
         assert ids == expected.encode_ordinary(texts[i] or "") and text == (texts[i] or "")
 
 
+def test_bpe_forgets_states_without_harm(spark, monkeypatch):
+    tokens = bpe.read_tokens(bpe.load_vocabulary(spark).value)
+    for limit in ("MOST_PIECES", "MOST_STATES", "MOST_PAIRS", "PENDING"):
+        monkeypatch.setattr(bpe, limit, 40)
+    small = bpe.Transducer(tokens)
+    expected = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=small.ranks, special_tokens={})
+    rng = random.Random(9)
+    for length in range(0, 1200, 7):
+        text = "".join(rng.choices("aeinrst", k=length)) + " the end"
+        assert np.frombuffer(small.encode(text), "i4").tolist() == expected.encode_ordinary(text)
+
+
 def plain_fingerprint(text, shingle):
     words = [w for w in (text or "").encode().lower().split()]
     runs = [b" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
