@@ -23,6 +23,8 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,8 @@ MOST_PIECES, MOST_STATES, MOST_PAIRS = 200_000, 180_000, 300_000
 #: Bytes of a match that may wait before the settled tokens are emitted, and
 #: tokens decoded at a time.
 PENDING, DECODED = 2048, 1 << 16
+#: Texts whose results are handed back to Spark at a time, which bounds memory.
+ROWS = 256
 NEVER = 1 << 62
 #: In place of a token: the match starts here; no longer token can begin here.
 START, CLOSED = -1, -2
@@ -65,6 +69,20 @@ def read_tokens(rank_file: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
+class State(dict):
+    """A state of the transducer, and the states that bytes lead to from here.
+
+    ``recent`` are the bytes that may begin a longer token, ``before`` the token
+    before each place where one may begin, ``token`` the one that ends here.
+    """
+
+    __slots__ = ("machine", "recent", "before", "token", "size")
+
+    def __missing__(self, byte: int) -> State:
+        found = self[byte] = self.machine.step(self, byte)
+        return found
+
+
 class Transducer:
     """Encoder for the tokens of one rank file."""
 
@@ -76,19 +94,8 @@ class Transducer:
         self.edges_of: dict[int, tuple] = {}
         self.apart: dict[int, bool] = {}
         self.pieces = Pieces(self._learn)
-        self.steps: dict[int, int] = {}
-        self.states: list[tuple[bytes, tuple[int, ...], int]] = []
-        self.ends: list[int] = []
-        self.known: dict[tuple, int] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        """Forget all states but the first. A state is the bytes that may begin
-        a longer token, the token before each place where one may begin, and the
-        token that ends here."""
-        for kept in (self.steps, self.states, self.ends, self.known):
-            kept.clear()
-        self._state(b"", (), START)
+        self.known: dict[tuple, State] = {}
+        self.first = self._state(b"", (), START)
 
     def encode(self, text: str) -> bytes:
         """The token ids as 32-bit numbers, one after the other."""
@@ -106,65 +113,76 @@ class Transducer:
         return ids
 
     def _run(self, raw: bytes) -> list[int]:
-        if len(self.states) > MOST_STATES:
-            self._restart()
-        if len(self.apart) > MOST_PAIRS:
-            self.apart.clear()
+        """The tokens of one match. ``path`` holds the state after each byte that
+        still waits, and the one before them."""
         out: list[int] = []
-        state, ends, steps, ends_at = 0, [], self.steps, self.ends
-        for byte in raw:
-            following = steps.get(state << 8 | byte)
-            state = self._step(state, byte) if following is None else following
-            ends.append(ends_at[state])
-            if len(ends) > PENDING:
-                cut = self._settled(ends)
-                out += self._trace(ends, cut)
-                del ends[:cut]
-        return out + self._trace(ends, len(ends))
-
-    def _trace(self, ends: list[int], end: int) -> list[int]:
+        path = [self.first]
+        for start in range(0, len(raw), PENDING):
+            if len(self.known) > MOST_STATES or len(self.apart) > MOST_PAIRS:
+                self._forget()
+            path[-1:] = accumulate(raw[start : start + PENDING], getitem, initial=path[-1])
+            cut = self._settled(path) if start + PENDING < len(raw) else len(path) - 1
+            out += self._trace(path, cut)
+            del path[:cut]
+        return out
+
+    def _forget(self) -> None:
+        """Drop what was learned about states; those in use find their way again."""
+        for state in self.known.values():
+            state.clear()
+        self.first.clear()
+        self.known.clear()
+        self.apart.clear()
+
+    def _trace(self, path: list[State], end: int) -> list[int]:
         """The tokens up to position ``end``, found from the last one back."""
         found = []
         while end > 0:
-            found.append(ends[end - 1])
-            end -= len(self.tokens[ends[end - 1]])
+            state = path[end]
+            found.append(state.token)
+            end -= state.size
         return found[::-1]
 
-    def _settled(self, ends: list[int]) -> int:
+    def _settled(self, path: list[State]) -> int:
         """The last token boundary that every continuation has in common. A
         later token starts at one of the last ``longest`` positions."""
         common: set[int] | None = None
-        for end in range(len(ends) - self.longest, len(ends) + 1):
+        for end in range(len(path) - 1 - self.longest, len(path)):
             chain = set()
             while end > 0:
                 chain.add(end)
-                end -= len(self.tokens[ends[end - 1]])
+                end -= path[end].size
             common = chain if common is None else common & chain
         return max(common or {0})
 
-    def _step(self, state: int, byte: int) -> int:
-        """The state that ``byte`` leads to, made if it is new."""
-        recent, before, end = self.states[state]
-        recent, before = recent + bytes((byte,)), (*before, end)
-        tails = [recent[start:] for start in range(len(recent))]
-        for tail, previous in zip(tails, before):
-            token = self.ranks.get(tail) if previous != CLOSED else None
-            if token is not None and (len(tail) == 1 or self._edges(token)):
-                if previous == START or self._stay_apart(previous, token):
-                    break
-        live = [tail in self.beginnings for tail in tails]
-        first = live.index(True) if True in live else len(recent)
-        before = tuple([previous if open_ else CLOSED for previous, open_ in zip(before[first:], live[first:])])
-        new = self.steps[state << 8 | byte] = self._state(recent[first:], before, token)
-        return new
-
-    def _state(self, recent: bytes, before: tuple[int, ...], end: int) -> int:
-        key = (recent, before, end)
-        new = self.known.setdefault(key, len(self.states))
-        if new == len(self.states):
-            self.states.append(key)
-            self.ends.append(end)
-        return new
+    def step(self, state: State, byte: int) -> State:
+        """The state that ``byte`` leads to. The longest token that may end here
+        and stays apart from the one before it is the one that does."""
+        recent, before, token = state.recent + bytes((byte,)), [], None
+        apart = self.apart
+        for start, previous in enumerate((*state.before, state.token)):
+            if previous != CLOSED:
+                tail = recent[start:]
+                if token is None:
+                    token = self.ranks.get(tail)
+                    if token is not None:
+                        pair = previous << 32 | token
+                        if not (apart[pair] if pair in apart else self._stay_apart(previous, token)):
+                            token = None
+                if tail not in self.beginnings:
+                    previous = CLOSED
+            if before or previous != CLOSED:
+                before.append(previous)
+        return self._state(recent[len(recent) - len(before) :], tuple(before), token)
+
+    def _state(self, recent: bytes, before: tuple[int, ...], token: int) -> State:
+        key = (recent, before, token)
+        state = self.known.get(key)
+        if state is None:
+            state = self.known[key] = State()
+            state.machine, state.recent, state.before, state.token = self, recent, before, token
+            state.size = len(self.tokens.get(token, b""))
+        return state
 
     def _edges(self, token: int) -> tuple:
         """How the first and the last part of a token grow while it is merged:
@@ -190,32 +208,34 @@ class Transducer:
         return found
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging leaves these two tokens as they are side by side.
+        """Whether merging makes the right token and leaves both side by side.
 
         Replays how the last part of one and the first part of the other grow.
         They would merge across the seam if that comes before either grows on;
         of equal merges the leftmost is first.
         """
-        found = self.apart.get(left << 32 | right)
-        if found is None:
-            lasts, firsts = self._edges(left)[1], self._edges(right)[0]
-            i = j = 0
-            while True:
-                (a, a_until), (b, b_until) = lasts[i], firsts[j]
-                across = self.ranks.get(a + b, NEVER)
-                if across < a_until and across <= b_until and across != NEVER:
-                    found = False
-                    break
-                if a_until == b_until == NEVER:
-                    found = True
-                    break
-                if a_until <= b_until:
-                    i += 1
-                else:
-                    j += 1
-            self.apart[left << 32 | right] = found
+        firsts = self._edges(right)
+        if left == START or not firsts:
+            found = bool(firsts)
+        else:
+            found = self._seam_holds(self._edges(left)[1], firsts[0])
+        self.apart[left << 32 | right] = found
         return found
 
+    def _seam_holds(self, lasts: list, firsts: list) -> bool:
+        i = j = 0
+        while True:
+            (a, a_until), (b, b_until) = lasts[i], firsts[j]
+            across = self.ranks.get(a + b, NEVER)
+            if across < a_until and across <= b_until:
+                return False
+            if a_until == b_until == NEVER:
+                return True
+            if a_until <= b_until:
+                i += 1
+            else:
+                j += 1
+
 
 def decode(tokens: dict[int, bytes], ids: list[int]) -> str:
     """The text of these ids; bytes that are no UTF-8 become U+FFFD."""
@@ -243,14 +263,20 @@ def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
         return spark.sparkContext.broadcast(file.read())
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def bpe_encode(text: str, vocabulary: Broadcast) -> Column:
     """The token ids of the text in this column; none for null or empty texts."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         machine = _transducer(vocabulary.value)
-        for batch in batches:
-            ids = [machine.encode(value.as_py() or "") for value in batch]
+        for part in _parts(batches):
+            ids = [machine.encode(value.as_py() or "") for value in part]
             offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
             flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
             yield pa.ListArray.from_arrays(pa.array(offsets), flat)
@@ -264,7 +290,7 @@ def bpe_decode(ids: str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(vocabulary.value)
-        for batch in batches:
-            yield pa.array([decode(tokens, value.as_py() or []) for value in batch], pa.string())
+        for part in _parts(batches):
+            yield pa.array([decode(tokens, value.as_py() or []) for value in part], pa.string())
 
     return decoded(F.col(ids))
