@@ -193,11 +193,11 @@ class LakeViews:
         """One bar per provider, run, symbol and date: the smallest line.
         Grouped by file and date, which the file partitioning already
         satisfies, so this needs no shuffle."""
-        values = F.struct("line_no", *VALUE_COLUMNS)
-        grouped = self.in_range_bars.groupBy(*FILE_KEY, "date", "started_at").agg(F.min(values).alias("v"))
-        return grouped.select(
-            "provider", symbol_of(F.col("file_name")).alias("symbol"), "date", "run_id", "started_at", "v.*"
+        grouped = self.in_range_bars.groupBy(*FILE_KEY, "date", "started_at").agg(
+            F.min("line_no").alias("line_no"), *[F.min_by(c, "line_no").alias(c) for c in VALUE_COLUMNS]
         )
+        symbol = symbol_of(F.col("file_name")).alias("symbol")
+        return grouped.select("provider", symbol, "date", "run_id", "started_at", "line_no", *VALUE_COLUMNS)
 
     @cached_property
     def consolidated(self) -> DataFrame:

@@ -150,11 +150,16 @@ WINDOW v AS (PARTITION BY provider, symbol, date ORDER BY started_at, run_id)
 
 
 def restated_adjusted_closes(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Yahoo bars whose adjusted close differs between runs."""
+    """Yahoo bars whose adjusted close differs between runs.
+
+    A run has one file per symbol, so each file first gives its distinct values
+    of a date, without a shuffle, and its first one counts the run.
+    """
     views = LakeViews(read_lake(spark, lake_path), YAHOO)
-    bars = views.in_range_bars
-    stats = bars.groupBy("symbol", "date").agg(
-        F.count_distinct("run_id").alias("n_runs"),
+    per_run = views.in_range_bars.groupBy(*FILE_KEY, "symbol", "date").agg(F.collect_set("adj_close").alias("values"))
+    values = per_run.select("symbol", "date", F.posexplode_outer("values").alias("place", "adj_close"))
+    stats = values.groupBy("symbol", "date").agg(
+        F.count(F.when(F.coalesce("place", F.lit(0)) == 0, 1)).alias("n_runs"),
         F.count_distinct("adj_close").alias("n_values"),
         F.min("adj_close").alias("min_adj"),
         F.max("adj_close").alias("max_adj"),
