@@ -9,9 +9,9 @@ jobs whose result can be stated exactly; tests compare both.
 
 from __future__ import annotations
 
-from barlake.queries import analytics, approx, files, ingest, models, quality, runs, selection, store
+from barlake.queries import analytics, approx, combined, files, ingest, models, quality, runs, selection, store
 
-_MODULES = (files, selection, ingest, store, quality, analytics, approx, models, runs)
+_MODULES = (files, selection, ingest, store, quality, analytics, approx, models, runs, combined)
 
 # Jobs whose values are computed through a different arithmetic path than
 # their SQL and are compared with a relative tolerance.

@@ -267,20 +267,26 @@ FROM f LEFT JOIN d USING (provider, symbol) WHERE n_ok_runs > 0
 """
 
 
+def with_stooq_symbol(lake: Lake, yahoo: DataFrame) -> DataFrame:
+    """``yahoo`` (column yahoo_symbol) with the Stooq symbol of each instrument."""
+    aliases = broadcast_if_small(
+        lake.stooq_aliases.select(F.col("ticker").alias("yahoo_symbol"), F.col("symbol").alias("alias")),
+        ALIAS_BROADCAST_MAX_ROWS,
+    )
+    joined = yahoo.join(aliases, "yahoo_symbol", "left")
+    return joined.withColumn("stooq_symbol", F.coalesce("alias", "yahoo_symbol")).drop("alias")
+
+
 def cross_provider_close_check(spark: SparkSession, lake_path: str) -> DataFrame:
     """Dates where the merged Stooq close and the merged adjusted Yahoo close
     of the same instrument differ by more than one percent."""
     lake = read_lake(spark, lake_path)
     store = consolidated_output(LakeViews(lake).consolidated)
-    aliases = broadcast_if_small(
-        lake.stooq_aliases.select(F.col("ticker").alias("yahoo_symbol"), F.col("symbol").alias("alias")),
-        ALIAS_BROADCAST_MAX_ROWS,
-    )
-    yahoo = (
-        store.where(F.col("provider") == YAHOO)
-        .select(F.col("symbol").alias("yahoo_symbol"), "date", F.col("close").alias("yahoo_close"))
-        .join(aliases, "yahoo_symbol", "left")
-        .withColumn("stooq_symbol", F.coalesce("alias", "yahoo_symbol"))
+    yahoo = with_stooq_symbol(
+        lake,
+        store.where(F.col("provider") == YAHOO).select(
+            F.col("symbol").alias("yahoo_symbol"), "date", F.col("close").alias("yahoo_close")
+        ),
     )
     stooq = store.where(F.col("provider") == STOOQ).select(
         F.col("symbol").alias("stooq_symbol"), "date", F.col("close").alias("stooq_close")
