@@ -291,6 +291,8 @@ def bpe_decode(ids: str, vocabulary: Broadcast) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(vocabulary.value)
         for part in _parts(batches):
-            yield pa.array([decode(tokens, value.as_py() or []) for value in part], pa.string())
+            numbers, ends = part.values.to_numpy(), part.offsets.to_numpy()
+            rows = zip(part.is_valid().to_pylist(), ends, ends[1:])
+            yield pa.array([decode(tokens, numbers[a:b].tolist() if valid else []) for valid, a, b in rows], pa.string())
 
     return decoded(F.col(ids))
