@@ -1,7 +1,8 @@
 """Learned views over the price store: return clusters, a next-day direction
 model and anomaly scores for landed bars.
 
-Features are built with windows and aggregations; the learners are Spark ML
+Features are built with windows and aggregations and saved once, since
+fitting and scoring read them many times; the learners are Spark ML
 estimators, so training is distributed and iterative on the executors.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from barlake.functions.layout import TRADING_DAYS
 from barlake.operators.views import LakeViews
 from barlake.queries.analytics import INDEX_TICKER, series, with_returns
+from barlake.sinks.saved import saved
 from barlake.sources.lake import read_lake
 
 JOBS = ("symbol_return_clusters", "next_day_direction_model", "bar_anomaly_scores")
@@ -30,6 +32,8 @@ HOLDOUT_SHARE = 0.2
 # A bar is scored by its largest robust z-score; 1.4826 * MAD estimates a
 # standard deviation for normally distributed values.
 MAD_SCALE = 1.4826
+#: Join keys that the bars of one symbol are spread over.
+SALTS = 32
 
 
 def symbol_return_clusters(spark: SparkSession, lake_path: str, k: int = N_CLUSTERS) -> DataFrame:
@@ -49,6 +53,7 @@ def symbol_return_clusters(spark: SparkSession, lake_path: str, k: int = N_CLUST
         F.avg((F.col("log_ret") > 0).cast("double")).alias("up_share"),
     ).where(F.col("n_returns") >= 20).na.fill(0.0)
     cols = ["mean_ret", "vol", "corr_index", "beta", "worst_ret", "up_share"]
+    feats = saved(feats, "return_features")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -80,6 +85,7 @@ def next_day_direction_model(spark: SparkSession, lake_path: str) -> DataFrame:
     and scored on the latest 20% of dates (a time split, no look-ahead)."""
     data = direction_features(series(spark, lake_path))
     dated = data.withColumn("date_num", F.datediff("date", F.lit("1970-01-01").cast("date")).cast("double"))
+    dated = saved(dated, "direction_features")
     cutoff = dated.approxQuantile("date_num", [1 - HOLDOUT_SHARE], 0.001)[0]
     train = dated.where(F.col("date_num") < cutoff)
     test = dated.where(F.col("date_num") >= cutoff)
@@ -97,6 +103,13 @@ def next_day_direction_model(spark: SparkSession, lake_path: str) -> DataFrame:
     )
 
 
+def join_per_symbol(bars: DataFrame, values: DataFrame) -> DataFrame:
+    """Add each symbol's ``values`` to its bars. The values are copied to every
+    salt, so the bars of a symbol that fills much of the lake spread over tasks."""
+    copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return bars.join(copies, ["provider", "symbol", "salt"])
+
+
 def bar_anomaly_scores(spark: SparkSession, lake_path: str) -> DataFrame:
     """Every good landed bar scored by how far its close change, range and
     volume sit from its symbol's own typical values (robust z-scores from
@@ -108,16 +121,18 @@ def bar_anomaly_scores(spark: SparkSession, lake_path: str) -> DataFrame:
         F.log(F.try_divide(F.col("close"), F.lag("close").over(per_file))).alias("change"),
         F.log(F.try_divide(F.col("high"), F.col("low"))).alias("range"),
         F.log1p("volume").alias("log_volume"),
+        F.pmod(F.xxhash64("run_id", "line_no"), F.lit(SALTS)).cast("int").alias("salt"),
     )
+    feats = saved(feats, "bar_features")
     names = ["change", "range", "log_volume"]
     med = feats.groupBy("provider", "symbol").agg(
         *[F.percentile_approx(n, 0.5, 1000).alias(f"{n}_med") for n in names]
     )
-    dev = feats.join(med, ["provider", "symbol"])
+    dev = join_per_symbol(feats, med)
     mad = dev.groupBy("provider", "symbol").agg(
         *[F.percentile_approx(F.abs(F.col(n) - F.col(f"{n}_med")), 0.5, 1000).alias(f"{n}_mad") for n in names]
     )
-    scored = dev.join(mad, ["provider", "symbol"])
+    scored = join_per_symbol(dev, mad)
     z = {
         n: F.try_divide(F.abs(F.col(n) - F.col(f"{n}_med")), F.lit(MAD_SCALE) * F.col(f"{n}_mad"))
         for n in names

@@ -21,7 +21,8 @@ from barlake.operators.selection import ALIAS_BROADCAST_MAX_ROWS, broadcast_if_s
 from barlake.operators.views import LakeViews, consolidated_output, merge_latest
 from barlake.queries.base_sql import LAKE_CTES
 from barlake.session import fresh_dir
-from barlake.sinks.versioned import read_current, write_next
+from barlake.sinks import bar_store
+from barlake.sinks.saved import saved
 from barlake.sources.lake import Lake, read_lake
 
 JOBS = (
@@ -43,13 +44,14 @@ def upsert_store(spark: SparkSession, store_path: str, candidates: DataFrame) ->
     """Merge candidate bars into the Parquet store at ``store_path``.
 
     The store keeps each key's winning candidate with its precedence (start
-    time, run id, line). A new version is written beside the old one and the
-    store is read back from it, so a failed merge never damages the current
-    version. Returns the new store.
+    time, run id, line). Only the months that the candidates touch are
+    rewritten, beside their old versions, so a failed merge never damages the
+    store. Returns the new store.
     """
-    current = read_current(spark, store_path)
-    merged = candidates if current is None else current.unionByName(candidates)
-    return write_next(spark, store_path, merge_latest(merged))
+    changes = saved(merge_latest(candidates), "merged_bars")
+    bar_store.upsert(spark, store_path, changes)
+    stored = bar_store.read_bars(spark, store_path)
+    return changes if stored is None else stored
 
 
 def consolidated_bars_upsert(spark: SparkSession, lake_path: str, store_path: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import datetime as dt
 import tempfile
 
 from barlake.plans import replay
-from barlake.queries import files, ingest, quality, runs, store
+from barlake.queries import combined, files, ingest, models, quality, runs, store
 from barlake.sinks import ticker_csv
 from barlake.sources.lake import read_lake
 from small_lake import STOOQ_HEADER, YAHOO_HEADER, file_rows, stooq_history, write_lake
@@ -130,3 +130,24 @@ def test_refetch_queue_tells_failures_from_empty_answers(spark):
     spark.createDataFrame(calls, runs.REQUESTS).write.parquet(f"{lake}/requests.parquet")
     found = {r["ticker"]: tuple(r)[2:] for r in runs.refetch_queue(spark, lake).collect()}
     assert found == {"A": (3, "failed", "timed out", 2, started[1]), "C": (3, "bad_file", "No such page", 3, started[0])}
+
+
+def test_gaps_are_filled_with_scaled_bars_of_the_nearest_common_date(spark):
+    yahoo = [YAHOO_HEADER, "2024-01-03,20,20,20,20,20,7"]
+    started = dt.datetime(2024, 2, 5)
+    lake = lake_of(spark, [(1, "stooq", started, {"A.csv": stooq_history(DAYS, 9.0), "B.csv": stooq_history(DAYS, 9.0)}),
+                           (2, "yahoo", started, {"A.csv": yahoo})])
+    found = [(str(r["date"]), r["source"], r["close"]) for r in combined.provider_gap_fill(spark, lake).orderBy("date").collect()]
+    # Stooq closes at 10, 11 and 12.
+    assert found == [(DAYS[0], "stooq", 10 * (20 / 11)), (DAYS[1], "yahoo", 20.0), (DAYS[2], "stooq", 12 * (20 / 11))]
+
+
+def test_every_bar_gets_one_anomaly_score(spark):
+    days = [f"2024-01-{day:02d}" for day in range(1, 29)]
+    odd = stooq_history(days, 100.0)
+    odd[5] = odd[5].rsplit(",", 1)[0] + ",900000000"
+    lake = lake_of(spark, [(1, "stooq", dt.datetime(2024, 2, 5), {"A.csv": odd, "B.csv": stooq_history(days, 50.0)})])
+    scores = models.bar_anomaly_scores(spark, lake).collect()
+    assert len(scores) == len({(r["symbol"], r["line_no"]) for r in scores}) == 2 * len(days)
+    worst = max(scores, key=lambda r: r["score"])
+    assert (worst["symbol"], worst["line_no"], worst["main_feature"]) == ("A", 6, "log_volume")
