@@ -51,13 +51,23 @@ def _named(text: Column, pattern: str) -> Column:
 
 def lines_of(turns: DataFrame) -> DataFrame:
     """One row per line: its place, its text without the marker, the role it
-    seems to name, and its features as one number below ``FEATURES``."""
-    lines = turns.select(
+    seems to name, and its features as one number below ``FEATURES``.
+
+    Equal rows give their lines once, with the number of ``copies``: the lines of
+    several could not be told apart any more."""
+    rows = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    lines = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies")).select(
+        "conv_id",
+        "turn",
         F.xxhash64("role", "text").alias("tie"),
+        "copies",
         "role",
-        F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "text"),
+        F.posexplode(F.split("text", "\n", -1)).alias("line", "text"),
     )
     own = F.when(F.col("line") == 0, _named(F.trim("role"), "(?i)^(NAMES)$"))
     every = MARKER.replace("NAMES", "|".join(name for names in NAMES.values() for name in names))
@@ -70,6 +80,7 @@ def lines_of(turns: DataFrame) -> DataFrame:
         F.floor(F.col("turn") / CHUNK).alias("chunk"),
         "turn",
         "tie",
+        "copies",
         "line",
         F.regexp_replace("text", every, "").alias("text"),
         F.coalesce(_named(F.col("text"), MARKER), own, F.lit(-1)).alias("named"),
@@ -138,11 +149,12 @@ def canonical_turns(turns: DataFrame) -> DataFrame:
 
     A row gives one turn, or several if its lines have different speakers. A
     null turn counts as -1, a null text as empty; rows that share a turn follow
-    each other in a fixed order, and repeated rows stay repeated.
+    each other in a fixed order. Repeated rows stay repeated: each copy has all
+    parts of the row, numbered on from those of the copy before.
     """
     lines = lines_of(turns)
     moves, shown = fit(lines)
-    parts = F.struct("turn", "tie", "line", "text", "named", "feature")
+    parts = F.struct("turn", "tie", "line", "text", "named", "feature", "copies")
     chunks = saved(lines.groupBy("conv_id", "chunk").agg(F.sort_array(F.collect_list(parts)).alias("lines")), "chunks")
     seen = F.transform("lines", lambda line: F.struct(line["named"].alias("named"), line["feature"].alias("feature")))
 
@@ -190,17 +202,25 @@ def canonical_turns(turns: DataFrame) -> DataFrame:
 
 
 def _rendered(roles: DataFrame) -> DataFrame:
-    """Join the lines of a row that one role speaks and write them as a turn."""
+    """Join the lines of a row that one role speaks and write them as a turn, once
+    for each copy of the row."""
     line = roles.select("conv_id", F.posexplode(F.arrays_zip("lines", "roles")).alias("at", "x")).select(
         "conv_id", "at", "x.lines.*", F.col("x.roles").alias("speaker")
     )
     row = Window.partitionBy("conv_id", "turn", "tie").orderBy("at")
     changed = (F.col("line") == 0) | (F.col("speaker") != F.lag("speaker").over(row))
     part = line.withColumn("part", F.sum(F.coalesce(changed, F.lit(True)).cast("int")).over(row))
-    joined = part.groupBy("conv_id", "turn", "tie", "part", "speaker").agg(
+    joined = part.groupBy("conv_id", "turn", "tie", "part", "speaker", "copies").agg(
         F.sort_array(F.collect_list(F.struct("at", "text"))).alias("said")
     )
+    parts = F.max("part").over(Window.partitionBy("conv_id", "turn", "tie"))
     text = F.array_join("said.text", "\n")
     role = F.element_at(F.array(*map(F.lit, ROLES)), F.col("speaker") + 1)
     rendered = F.concat(F.lit("<|"), role, F.lit("|>\n"), F.replace(text, F.lit("<|"), F.lit("<\\|")), F.lit("\n<|end|>\n"))
-    return joined.select("conv_id", "turn", "part", role.alias("role"), text.alias("text"), rendered.alias("rendered"))
+    written = joined.select(
+        "conv_id", "turn", "part", role.alias("role"), text.alias("text"), rendered.alias("rendered"), parts.alias("parts"), "copies"
+    )
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    return written.select("*", copy).select(
+        "conv_id", "turn", (F.col("part") + F.col("copy") * F.col("parts")).alias("part"), "role", "text", "rendered"
+    )
