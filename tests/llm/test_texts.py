@@ -128,6 +128,15 @@ def test_license_notices_are_found_inside_texts(documents):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(1, 1, "mit"), (2, 0, "creative_commons"), (6, 0, "apache"), (6, 0, "apache")]
 
 
+def test_license_notices_that_the_sample_holds_are_found(documents):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"
+    plain = [f"The {a} and the {b} of it." for a in ("cat", "dog", "sun") for b in ("moon", "sea", "text")] * 20
+    model = licenses.fit(plain + [*mit.split("\n"), *bsd.split("\n")] * 9)
+    found = licenses.license_notices(documents([(1, mit), (2, bsd), (3, "The cat and the sea of it.")]), model).where("confirmed")
+    assert {(1, 0, "mit"), (1, 1, "mit"), (2, 0, "bsd")} <= {(r.doc_id, r.line, r.family) for r in found.collect()}
+
+
 def test_pipeline_runs_on_a_small_folder(spark, documents, tmp_path):
     import corpus_pipeline
 
