@@ -83,6 +83,17 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return pairs.where((F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
 
 
+def fingerprint_groups(hashed: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, first_id, component) for each distinct fingerprint of
+    ``hashed``: its smallest ``doc_id``, and the smallest fingerprint that links
+    reach, itself included."""
+    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    components = connected_components(near_links(distinct, distance))
+    return distinct.join(components, distinct.fingerprint == components.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def simhash_groups(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of ``documents``.
 
@@ -90,11 +101,7 @@ def simhash_groups(documents: DataFrame, shingle: int = 3, distance: int = 2) ->
     included. Repeated rows stay repeated; other columns do not matter.
     """
     hashed = saved(documents.select("doc_id", simhash("text", shingle).alias("fingerprint")), "fingerprints")
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(near_links(distinct, distance))
-    grouped = distinct.join(components, distinct.fingerprint == components.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    grouped = fingerprint_groups(hashed, distance)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -28,20 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group, that with the smallest id.
 
-    Rows that share an id are copies too, and one of them stays.
+    Rows count one by one, so different texts that share an id, or have none, all
+    stay. The rows are numbered in a saved table, which keeps their numbers.
     """
-    groups = simhash.simhash_groups(docs, shingle=3, distance=2)
-    first = groups.where("doc_id <=> component_id").groupBy("doc_id").count()
-    kept = docs.join(first.select(F.col("doc_id").alias("first_id")), F.expr("doc_id <=> first_id"), "left_semi")
-    repeated = saved(first.where("count > 1").select(F.col("doc_id").alias("repeated_id")), "repeated")
-    if repeated.isEmpty():
-        return kept
-    same = F.expr("doc_id <=> repeated_id")
-    return kept.join(repeated, same, "left_anti").union(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
-    )
+    numbered = docs.select("*", simhash.simhash("text", 3).alias("fingerprint"), F.monotonically_increasing_id().alias("row"))
+    hashed = saved(numbered, "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row")
+    first = hashed.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    groups = simhash.fingerprint_groups(hashed, distance=2).select("fingerprint", "component")
+    kept = first.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    return hashed.join(kept.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:

@@ -146,3 +146,12 @@ def test_pipeline_runs_on_a_small_folder(spark, documents, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in tokens} <= {1, 4} and os.environ["TOKENIZER_DIR"]
+
+
+def test_near_duplicates_go_by_row_not_by_id(spark, documents):
+    import corpus_pipeline
+
+    texts = [" ".join(random.Random(i).choices(["".join(p) for p in zip("abcdefgh", "hgfedcba")], k=60)) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (7, texts[3]), (None, texts[2])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("None", texts[0]), ("None", texts[1]), ("7", texts[2]), ("7", texts[3])])
