@@ -53,8 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
-    """The token ids of each document."""
-    return docs.select("doc_id", "source", bpe.bpe_encode("text", bpe.load_vocabulary(spark)).alias("token_ids"))
+    """The token ids of each document, and a digest of the text they decode to."""
+    vocabulary = bpe.load_vocabulary(spark)
+    encoded = docs.select("doc_id", "source", bpe.bpe_encode("text", vocabulary).alias("token_ids"))
+    decoded = F.sha2(bpe.bpe_decode("token_ids", vocabulary).cast("binary"), 256)
+    return encoded.select("*", decoded.alias("decoded_sha256"))
 
 
 STAGES = [

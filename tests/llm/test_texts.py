@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -155,3 +156,10 @@ def test_near_duplicates_go_by_row_not_by_id(spark, documents):
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (7, texts[3]), (None, texts[2])]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
     assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("None", texts[0]), ("None", texts[1]), ("7", texts[2]), ("7", texts[3])])
+
+
+def test_tokens_come_with_the_digest_of_their_text(spark, documents):
+    import corpus_pipeline
+
+    tokens = corpus_pipeline.encode_tokens(spark, documents(list(enumerate(ODD))), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in tokens} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD)}
