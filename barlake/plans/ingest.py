@@ -186,6 +186,28 @@ def refresh_tickers(lake: Lake, provider: str, run_id: int, root: str) -> DataFr
     return ticker_csv.read_store(lake.spark, root, layout.store_folder)
 
 
+def withdraw_run(lake: Lake, provider: str, run_id: int, root: str) -> DataFrame:
+    """Undo run ``run_id`` in the saved store at ``root``, as if it had never run.
+
+    Only the histories that came from this run change. Each gets back what the
+    ticker's latest other ok run left, or leaves the store without one; readers see
+    either all of that or nothing. Returns run_id, ticker, restored_run_id,
+    n_removed and n_restored per such ticker. Only files that these tickers lead
+    to are judged, in the runs that asked for them.
+    """
+    folder = LAYOUTS[provider].store_folder
+    before = ticker_csv.read_manifest(lake.spark, root, folder).where(F.col("run_id") == F.lit(run_id))
+    others = narrow_to_runs(lake, lake.runs_of(provider).where(F.col("run_id") != F.lit(run_id)))
+    asked = others.with_tables(run_tickers=others.run_tickers.join(before.select("ticker"), "ticker", "left_semi"))
+    views = LakeViews(_only_files(asked, LakeViews(asked, provider).requested), provider)
+    restored = views.bars_for(views.final_keys(provider), provider).select("ticker", "run_id", "date", *SAVED_VALUES)
+    ticker_csv.write_ticker_csv(restored, root, folder, cleared=before)
+    after = ticker_csv.read_manifest(lake.spark, root, folder)
+    return before.select("run_id", "ticker", F.col("n_rows").alias("n_removed")).join(
+        after.select("ticker", F.col("run_id").alias("restored_run_id"), F.col("n_rows").alias("n_restored")), "ticker", "left"
+    ).select("run_id", "ticker", "restored_run_id", "n_removed", F.coalesce("n_restored", F.lit(0)).cast("bigint").alias("n_restored"))
+
+
 def write_run(lake: Lake, provider: str, run_id: int, root: str) -> DataFrame:
     """Write one run's ok ticker histories and list what was written, read
     back from the files: ticker, n_rows, first_date, last_date."""

@@ -22,7 +22,6 @@ from barlake.operators.views import LakeViews, consolidated_output, merge_latest
 from barlake.queries.base_sql import LAKE_CTES
 from barlake.session import fresh_dir
 from barlake.sinks import bar_store
-from barlake.sinks.saved import saved
 from barlake.sources.lake import Lake, read_lake
 
 JOBS = (
@@ -48,7 +47,7 @@ def upsert_store(spark: SparkSession, store_path: str, candidates: DataFrame) ->
     rewritten, beside their old versions, so a failed merge never damages the
     store. Returns the new store.
     """
-    changes = saved(merge_latest(candidates), "merged_bars")
+    changes = merge_latest(candidates)
     bar_store.upsert(spark, store_path, changes)
     stored = bar_store.read_bars(spark, store_path)
     return changes if stored is None else stored

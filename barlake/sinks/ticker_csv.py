@@ -9,17 +9,20 @@ from.
 A refresh writes the folders of its tickers only, and they count once the next
 version of the manifest names them. So readers see the histories from before the
 refresh or those after it, wherever a write stops; everything else is kept, and
-an empty write changes nothing. Folders that no longer count stay on disk until
-somebody removes them.
+an empty write changes nothing. Readers open the folders that the manifest names
+and no others, so a read costs the same after any number of refreshes. Folders
+that no longer count stay on disk; ``superseded_folders`` lists them for whoever
+may remove them.
 
-Bars are hash-partitioned by ticker and sorted by (ticker, date) inside each
-task, so each ticker's folder holds one file in date order without a global
+Bars are hash-partitioned by folder name and sorted by (folder name, date) inside
+each task, so each ticker's folder holds one file in date order without a global
 sort. A ticker's history is one run's requested range, so a task's share stays
 bounded however many runs the lake holds.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -38,6 +41,8 @@ MANIFEST_COLUMNS = ["ticker", "run_id", "n_rows", "first_date", "last_date", "re
 # Spark names the folder of an empty string like that of null. So the empty
 # ticker, and any that starts with this mark, gets the mark in front.
 MARK = "~"
+# Characters that Spark writes as %XX in the name of a partition folder.
+ESCAPED = re.compile(r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]")
 
 
 def _store_path(root: str, folder: str) -> str:
@@ -53,25 +58,28 @@ def sort_chronological(bars: DataFrame) -> DataFrame:
     return bars.repartition("ticker").sortWithinPartitions("ticker", "date")
 
 
-def write_ticker_csv(bars: DataFrame, root: str, folder: str) -> None:
+def write_ticker_csv(bars: DataFrame, root: str, folder: str, cleared: DataFrame | None = None) -> None:
     """Write ``bars`` (ticker, run_id, date, open, high, low, close, volume)
-    as one CSV folder per ticker, replacing only those tickers' folders.
+    as one CSV folder per ticker, replacing only those tickers' folders. The
+    tickers of ``cleared`` leave the store unless ``bars`` hold them.
 
     The rows are kept (memory, spilling to disk) while both the CSV folders
     and the run manifest are written, so the input is computed once."""
     bars = bars.select("ticker", "run_id", *SAVED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_files(bars, root, folder)
+        _write_files(bars, root, folder, cleared)
     finally:
         bars.unpersist()
 
 
-def _write_files(bars: DataFrame, root: str, folder: str) -> None:
+def _write_files(bars: DataFrame, root: str, folder: str, cleared: DataFrame | None) -> None:
     refresh = f"r{uuid.uuid4().hex}"
-    named = F.when((F.col("ticker") == "") | F.col("ticker").startswith(MARK), F.concat(F.lit(MARK), "ticker"))
-    csv_rows = sort_chronological(bars).select(
-        *[F.col(c).alias(h) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)],
-        F.coalesce(named, F.col("ticker")).alias("ticker"),
+    marked = F.when((F.col("ticker") == "") | F.col("ticker").startswith(MARK), F.concat(F.lit(MARK), "ticker"))
+    # The writer sorts by the folder column unless the rows are sorted by that
+    # very column, so the folders get their names before the rows are sorted.
+    named = bars.withColumn("ticker", F.coalesce(marked, F.col("ticker")))
+    csv_rows = sort_chronological(named).select(
+        *[F.col(c).alias(h) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)], "ticker"
     )
     (
         csv_rows.write.option("header", True)
@@ -86,11 +94,12 @@ def _write_files(bars: DataFrame, root: str, folder: str) -> None:
         F.max("date").alias("last_date"),
         F.lit(refresh).alias("refresh"),
     )
-    update_manifest(bars.sparkSession, _manifest_path(root, folder), manifest)
+    update_manifest(bars.sparkSession, _manifest_path(root, folder), manifest, cleared)
 
 
-def update_manifest(spark: SparkSession, path: str, refreshed: DataFrame) -> None:
-    """Record which run each refreshed ticker's history now comes from.
+def update_manifest(spark: SparkSession, path: str, refreshed: DataFrame, cleared: DataFrame | None = None) -> None:
+    """Record which run each refreshed ticker's history now comes from, and that
+    ``cleared`` tickers have none.
 
     The manifest is one small table kept in numbered versions: the next
     version holds the previous rows of every other ticker plus the refreshed
@@ -98,29 +107,51 @@ def update_manifest(spark: SparkSession, path: str, refreshed: DataFrame) -> Non
     previous = versioned.read_current(spark, path)
     rows = refreshed.select(*MANIFEST_COLUMNS)
     if previous is not None:
-        kept = previous.select(*MANIFEST_COLUMNS).join(rows.select("ticker"), "ticker", "left_anti")
-        rows = kept.unionByName(rows)
+        gone = rows.select("ticker") if cleared is None else rows.select("ticker").union(cleared.select("ticker"))
+        rows = previous.select(*MANIFEST_COLUMNS).join(gone, "ticker", "left_anti").unionByName(rows)
     versioned.write_next(spark, path, rows)
 
 
+def _folder_of(ticker: str, refresh: str) -> str:
+    """Where a refresh keeps a ticker's file, relative to the store."""
+    marked = MARK + ticker if ticker == "" or ticker.startswith(MARK) else ticker
+    return f"refresh={refresh}/ticker=" + ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", marked)
+
+
 def _read_files(spark: SparkSession, root: str, folder: str, *extra: Column) -> DataFrame:
     """The files' rows that count, with the run they came from. Tickers are read
-    as strings, so names such as 0700 keep their leading zero."""
+    as strings, so names such as 0700 keep their leading zero. The driver names the
+    current folders, one per ticker, as it lists them for any scan."""
+    store, current = _store_path(root, folder), read_manifest(spark, root, folder).select("ticker", "refresh", "run_id")
+    folders = [f"{store}/{_folder_of(row.ticker, row.refresh)}" for row in current.toLocalIterator()]
     raw = (
         spark.read.schema(STORE_SCHEMA)
+        .option("basePath", store)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
-        .csv(_store_path(root, folder))
+        .csv(folders or [store])
     )
     plain = F.when(F.col("ticker").startswith(MARK), F.substring("ticker", 2, 1 << 30)).otherwise(F.col("ticker"))
     rows = raw.select(
         plain.alias("ticker"), "refresh", *[F.col(h).alias(c) for c, h in zip(SAVED_COLUMNS, SAVED_HEADER)], *extra
     )
-    current = read_manifest(spark, root, folder).select("ticker", "refresh", "run_id")
     return rows.join(current, ["ticker", "refresh"]).drop("refresh")
 
 
+def superseded_folders(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """(path) of the ticker folders that no longer count, to be removed once no
+    reader started before the last refresh is left. Only names are read."""
+    files = (
+        spark.read.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary, refresh string, ticker string")
+        .load(_store_path(root, folder))
+    )
+    plain = F.when(F.col("ticker").startswith(MARK), F.substring("ticker", 2, 1 << 30)).otherwise(F.col("ticker"))
+    found = files.select(F.regexp_extract("path", "^(.*)/", 1).alias("path"), "refresh", plain.alias("ticker"))
+    return found.join(read_manifest(spark, root, folder), ["ticker", "refresh"], "left_anti").select("path").distinct()
+
+
 def read_ticker_csv(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Saved bars read back with a fixed schema."""
     return _read_files(spark, root, folder).select("ticker", *SAVED_COLUMNS)

@@ -24,7 +24,7 @@ def duck_lake(path: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(value):
-    if value is None:
+    if value is None or value is pd.NA:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
