@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import bpe, licenses, mixing, page_text, quality, simhash, top_k, toxicity, transcripts, vector_dedup
-from barlake.llm.common import read_table
+from barlake.llm import (
+    bpe,
+    identifiers,
+    licenses,
+    mixing,
+    page_text,
+    quality,
+    resampling,
+    simhash,
+    top_k,
+    toxicity,
+    transcripts,
+    vector_codes,
+    vector_dedup,
+)
+from barlake.llm.common import read_table, saved
 
 
 def _fold(parts: int) -> Column:
@@ -82,3 +98,44 @@ def license_scan(spark: SparkSession, lake_path: str) -> DataFrame:
     """All licence notices in the documents."""
     documents = read_table(spark, lake_path, "documents")
     return licenses.license_notices(documents, licenses.train(documents))
+
+
+def resampled_documents(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark first."""
+    return resampling.resample(read_table(spark, lake_path, "documents"), read_table(spark, lake_path, "benchmark"))
+
+
+def personal_data(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Where each document holds personal data.
+
+    Counts and ``base_sha256`` are of identifiers written plainly; ``spans`` lists
+    disguised ones too, and ``n_disguised`` counts those."""
+    found = read_table(spark, lake_path, "documents").select("doc_id", identifiers.personal_data().alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(number(kind) for kind in identifiers.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        F.size(F.filter("found", lambda s: s["disguised"])).cast("long").alias("n_disguised"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, lake_path: str) -> DataFrame:
+    """A code of 16 hex digits for each embedding, with what it loses by itself and
+    over all vectors of its label."""
+    codes, books = vector_codes.vector_codes(read_table(spark, lake_path, "embeddings"))
+    codes = saved(codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
