@@ -33,6 +33,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.common import in_slices
+
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,8 +48,6 @@ MOST_PIECES, MOST_STATES, MOST_PAIRS = 200_000, 180_000, 300_000
 #: Bytes of a match that may wait before the settled tokens are emitted, and
 #: tokens decoded at a time.
 PENDING, DECODED = 2048, 1 << 16
-#: Texts whose results are handed back to Spark at a time, which bounds memory.
-ROWS = 256
 NEVER = 1 << 62
 #: In place of a token: the match starts here; no longer token can begin here.
 START, CLOSED = -1, -2
@@ -253,7 +253,7 @@ def _tokens(rank_file: bytes) -> dict[int, bytes]:
 
 @lru_cache(1)
 def _transducer(rank_file: bytes) -> Transducer:
-    return Transducer(read_tokens(rank_file))
+    return Transducer(_tokens(rank_file))
 
 
 def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY) -> Broadcast:
@@ -263,19 +263,13 @@ def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
         return spark.sparkContext.broadcast(file.read())
 
 
-def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS):
-            yield batch.slice(start, ROWS)
-
-
 def bpe_encode(text: str, vocabulary: Broadcast) -> Column:
     """The token ids of the text in this column; none for null or empty texts."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         machine = _transducer(vocabulary.value)
-        for part in _parts(batches):
+        for part in in_slices(batches):
             ids = [machine.encode(value.as_py() or "") for value in part]
             offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
             flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -290,7 +284,7 @@ def bpe_decode(ids: str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(vocabulary.value)
-        for part in _parts(batches):
+        for part in in_slices(batches):
             numbers, ends = part.values.to_numpy(), part.offsets.to_numpy()
             rows = zip(part.is_valid().to_pylist(), ends, ends[1:])
             yield pa.array([decode(tokens, numbers[a:b].tolist() if valid else []) for valid, a, b in rows], pa.string())

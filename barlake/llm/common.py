@@ -1,22 +1,14 @@
-"""Helpers the corpus operators share: saved tables, components, label samples."""
+"""Helpers the corpus operators share: components, label samples, slices of batches."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.session import fresh_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
-
-    Cuts the lineage: later stages read the files, which survive the loss of
-    an executor, instead of computing ``df`` again.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from barlake.sinks.saved import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -69,5 +61,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     return [(text, value) for text, value, _ in sorted(rows, key=lambda row: (row[2], row[1], row[0]))]
 
 
+def in_slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The batches in slices, so that a Python worker holds few texts or results at a
+    time beside the batch itself."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")

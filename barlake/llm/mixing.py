@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import saved
+from barlake.sinks.saved import saved
 
 #: Each word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,6 +82,14 @@ def _play(seed: int):
     return play
 
 
+def mixed(documents: DataFrame, **options) -> DataFrame:
+    """The rows of ``documents``, each as often as the mix takes it; see ``mix_copies``.
+    Rows that share an id are taken equally often."""
+    taken = mix_copies(documents, **options).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    repeated = taken.where("copies > 0").select("id", F.explode(F.sequence(F.lit(1), "copies")))
+    return documents.select(F.struct("*").alias("row")).join(repeated, F.expr("row.doc_id <=> id")).select("row.*")
+
+
 def mix_copies(
     documents: DataFrame,
     weights: Sequence[float] = WEIGHTS,

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import labelled_sample
+from barlake.llm.common import in_slices, labelled_sample
 
 WIDTH, BLOCK, FILTERS, UNITS = 4, 64, 16, 16
 #: Labelled texts per class that the network is fitted on, and fitting steps.
@@ -183,7 +183,7 @@ def quality_score(network: QualityNetwork, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(network.scores([value or b"" for value in batch.to_pylist()]))
+        for texts in in_slices(batches):
+            yield pa.array(network.scores([text or b"" for text in texts.to_pylist()]))
 
     return score(F.col(text).cast("binary"))

@@ -22,7 +22,8 @@ from barlake.llm import (
     vector_codes,
     vector_dedup,
 )
-from barlake.llm.common import read_table, saved
+from barlake.llm.common import read_table
+from barlake.sinks.saved import saved
 
 
 def _fold(parts: int) -> Column:
@@ -62,9 +63,12 @@ def source_mix(spark: SparkSession, lake_path: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Encode every document, decode it again, and give digests of both."""
+    """Encode every document, decode it again, and give digests of both.
+
+    The ids are saved in between, so that no task needs two Python workers."""
     vocabulary = bpe.load_vocabulary(spark)
     encoded = read_table(spark, lake_path, "documents").select("doc_id", bpe.bpe_encode("text", vocabulary).alias("ids"))
+    encoded = saved(encoded, "token_ids")
     decoded = encoded.select("doc_id", "ids", bpe.bpe_decode("ids", vocabulary).alias("decoded"))
     return decoded.select(
         "doc_id",

@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.common import connected_components, saved
+from barlake.llm.common import connected_components
+from barlake.sinks.saved import saved
 
 BITS, SEED = 64, 42
 #: Shingles hashed at a time, which bounds memory for very long texts.
@@ -94,6 +95,25 @@ def fingerprint_groups(hashed: DataFrame, distance: int) -> DataFrame:
     )
 
 
+def first_of_groups(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """One row of each near-duplicate group of ``documents``: that with the smallest id.
+
+    Rows count one by one, so different texts that share an id, or have none, all
+    stay. The rows are numbered in a saved table, which keeps their numbers. All
+    columns come back as they were, whatever their names.
+    """
+    numbered = documents.select(
+        F.struct("*").alias("document"), simhash("text", shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("row")
+    )
+    hashed = saved(numbered, "numbered")
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64("document.text").alias("text"), "row")
+    first = hashed.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    groups = fingerprint_groups(hashed.select("fingerprint", doc_id), distance).select("fingerprint", "component")
+    kept = first.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    return hashed.join(kept.select("first.row"), "row", "left_semi").select("document.*")
+
+
 def simhash_groups(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of ``documents``.
 

@@ -20,7 +20,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import labelled_sample
+from barlake.llm.common import in_slices, labelled_sample
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that count as terms; "=" marks a whole word.
@@ -59,7 +58,6 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(max(total, -30), 30)))
 
 
-@lru_cache(100_000)
 def terms(word: str) -> tuple[str, ...]:
     return ("=" + word, *(word[:n] for n in STEMS if n <= len(word)))
 
@@ -189,7 +187,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([model.score(value.as_py() or "") for value in batch], pa.float64())
+        for texts in in_slices(batches):
+            yield pa.array([model.score(text or "") for text in texts.to_pylist()], pa.float64())
 
     return score(F.col(text))

@@ -2,12 +2,14 @@
 
 Rows are cut into lines. What can be seen of a line is who it seems to name (a
 speaker marker such as ``User:`` at its start, or the row's role for the first
-line) and a few features: first line of its row, question, list item or code,
+line; words such as ``Answer:``, which also label things, count only in rows
+without a role) and a few features: first line of its row, question, list item or code,
 length. The hidden state is the role that speaks. How roles follow each other
 from row to row and which features they show is counted over all rows with a
 known role. Inside a row the speaker seldom changes without a marker; a marker
 is believed, but not blindly. Viterbi decoding then finds the most likely
-roles of a whole conversation, so lines without a marker get one from context.
+roles of a whole conversation, so lines without a marker get one from context. A
+marker is taken out of the text only where it turns out to name who speaks.
 
 Conversations of any length are decoded in chunks of ``CHUNK`` turns: each chunk
 gives the best score from every role before it to every role at its end, those
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from barlake.llm.common import saved
+from barlake.sinks.saved import saved
 
 ROLES = ("system", "user", "assistant")
 #: Names that speakers go by, per role.
@@ -34,6 +36,8 @@ NAMES = {
     "user": ("user", "human", "customer", "question", "q", "me", "prompter"),
     "assistant": ("assistant", "ai", "bot", "gpt", "chatbot", "model", "answer", "a", "agent"),
 }
+#: Names that are hardly ever anything but a speaker's.
+PLAIN_NAMES = "system|user|human|assistant|ai|bot|gpt|chatbot"
 MARKER = r"(?i)^\s*(?:<\|(?:im_start\|>)?|#{1,4}\s*|\*\*|\[)?(NAMES)(?:\|>|\*\*:|:\*\*|\]:?|\s*:)\s*"
 CHUNK = 256
 #: Chance that a marker names the role that speaks, and that the next line of a
@@ -50,8 +54,9 @@ def _named(text: Column, pattern: str) -> Column:
 
 
 def lines_of(turns: DataFrame) -> DataFrame:
-    """One row per line: its place, its text without the marker, the role it
-    seems to name, and its features as one number below ``FEATURES``.
+    """One row per line: its place, its text, the role it seems to name, the length of
+    the marker that does, whether that is a plain name, and its features as one number
+    below ``FEATURES``.
 
     Equal rows give their lines once, with the number of ``copies``: the lines of
     several could not be told apart any more."""
@@ -69,7 +74,9 @@ def lines_of(turns: DataFrame) -> DataFrame:
         "role",
         F.posexplode(F.split("text", "\n", -1)).alias("line", "text"),
     )
-    own = F.when(F.col("line") == 0, _named(F.trim("role"), "(?i)^(NAMES)$"))
+    own = _named(F.trim("role"), "(?i)^(NAMES)$")
+    plain = F.col("text").rlike(MARKER.replace("NAMES", PLAIN_NAMES))
+    marker = F.when(plain | own.isNull(), _named(F.col("text"), MARKER))
     every = MARKER.replace("NAMES", "|".join(name for names in NAMES.values() for name in names))
     size = F.length("text")
     length = F.when(size < 40, 0).when(size < 160, 1).when(size < 640, 2).otherwise(3)
@@ -82,8 +89,10 @@ def lines_of(turns: DataFrame) -> DataFrame:
         "tie",
         "copies",
         "line",
-        F.regexp_replace("text", every, "").alias("text"),
-        F.coalesce(_named(F.col("text"), MARKER), own, F.lit(-1)).alias("named"),
+        "text",
+        F.when(marker.isNotNull(), size - F.length(F.regexp_replace("text", every, ""))).otherwise(0).alias("mark"),
+        plain.alias("plain"),
+        F.coalesce(marker, F.when(F.col("line") == 0, own), F.lit(-1)).alias("named"),
         (opening * FIRST_LINE + shape * 4 + length).cast("int").alias("feature"),
     )
 
@@ -154,7 +163,7 @@ def canonical_turns(turns: DataFrame) -> DataFrame:
     """
     lines = lines_of(turns)
     moves, shown = fit(lines)
-    parts = F.struct("turn", "tie", "line", "text", "named", "feature", "copies")
+    parts = F.struct("turn", "tie", "line", "text", "mark", "plain", "named", "feature", "copies")
     chunks = saved(lines.groupBy("conv_id", "chunk").agg(F.sort_array(F.collect_list(parts)).alias("lines")), "chunks")
     seen = F.transform("lines", lambda line: F.struct(line["named"].alias("named"), line["feature"].alias("feature")))
 
@@ -209,7 +218,10 @@ def _rendered(roles: DataFrame) -> DataFrame:
     )
     row = Window.partitionBy("conv_id", "turn", "tie").orderBy("at")
     changed = (F.col("line") == 0) | (F.col("speaker") != F.lag("speaker").over(row))
-    part = line.withColumn("part", F.sum(F.coalesce(changed, F.lit(True)).cast("int")).over(row))
+    line = line.withColumn("changed", F.coalesce(changed, F.lit(True)))
+    names_speaker = (F.col("speaker") == F.col("named")) & (F.col("plain") | F.col("changed"))
+    said = F.when(names_speaker, F.expr("substring(text, mark + 1)")).otherwise(F.col("text"))
+    part = line.select("*", F.sum(F.col("changed").cast("int")).over(row).alias("part")).withColumn("text", said)
     joined = part.groupBy("conv_id", "turn", "tie", "part", "speaker", "copies").agg(
         F.sort_array(F.collect_list(F.struct("at", "text"))).alias("said")
     )

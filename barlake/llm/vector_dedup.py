@@ -2,11 +2,16 @@
 
 On unit vectors a cosine bound is a distance bound r. Pivots, a few of the
 vectors, divide each label's vectors into cells: a vector's home is the nearest
-pivot. By the triangle inequality a partner within r can have its home at
-another pivot only if that pivot is at most 2r farther away than the vector's
-own, so a vector visits exactly those cells. Each cell then joins its residents
-with its members on its own. Cells with many members are cut into blocks that
-meet pairwise, so no task grows with a popular label or a dense group.
+pivot. A partner within r lies at home at another pivot only if the vector is at most
+r away from that pivot's side of the border between both, which its distances to the
+two pivots tell (and which, by the triangle inequality, never holds for pivots more
+than 2r farther away than its own). A vector visits exactly those cells. Each cell
+then joins its residents with its members on its own. Cells with many members are cut
+into blocks that meet pairwise, so no task grows with a popular label or a dense group.
+
+A label has about as many pivots as the root of its size asks for. Vectors without any
+clusters lie near many borders at once; few large cells then copy them less often than
+many small ones would.
 
 Equal vectors are joined as one that carries its number of copies, and a block
 returns counts and a spanning forest, never a list of pairs.
@@ -15,6 +20,7 @@ returns counts and a spanning forest, never a list of pairs.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.common import connected_components, saved
+from barlake.llm.common import connected_components
+from barlake.sinks.saved import saved
 
-#: Vectors of one label per pivot, members of a cell per block, and most pivots.
-CELL, BLOCK, MOST_PIVOTS = 16384, 8192, 1024
+#: A label of n vectors has about the root of n / ``CELL`` pivots. Members of a cell per
+#: block, and most pivots of all labels together, which bounds what tasks are sent.
+CELL, BLOCK, MOST_PIVOTS = 32, 8192, 4096
 SPACE = ["label", "dims"]
 
 
@@ -35,27 +43,47 @@ def _unit(vectors: list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cells(pivots: list[list[float]], reach: float):
-    """The cells of each vector: its home first, then those it visits."""
-    by_dims = {n: _unit([p for p in pivots if len(p) == n]) for n in {len(p) for p in pivots}}
+def cells_of(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> list[list[int]]:
+    """The cells of each unit vector: its home first, then those where a partner within
+    ``radius`` can be at home."""
+    away = np.maximum(0, 2 - 2 * vectors @ pivots.T)
+    home = away.argmin(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))[home]
+    visits = away - away[np.arange(len(home)), home][:, None] <= 2 * radius * apart + 1e-9
+    visits[np.arange(len(home)), home] = False
+    return [[int(h), *np.flatnonzero(row).tolist()] for h, row in zip(home, visits)]
+
+
+def _cells(pivots: dict[str, np.ndarray], radius: float):
+    """The cells of vectors, given the name of their space. One without pivots is a cell."""
 
     @F.arrow_udf("array<int>")
-    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            out = []
-            for vector in batch.to_pylist():
-                known = by_dims.get(len(vector))
-                if known is None:
-                    out.append([0])
-                    continue
-                away = np.linalg.norm(known - _unit([vector]), axis=1)
-                home = int(away.argmin())
-                out.append([home, *(int(i) for i in np.flatnonzero(away <= away[home] + reach) if i != home)])
+    def cells(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for spaces, vectors in batches:
+            out, rows = [[0]] * len(spaces), defaultdict(list)
+            for i, space in enumerate(spaces.to_pylist()):
+                if space in pivots:
+                    rows[space].append(i)
+            for space, own in rows.items():
+                found = cells_of(_unit(vectors.take(pa.array(own)).to_pylist()), pivots[space], radius)
+                for i, visited in zip(own, found):
+                    out[i] = visited
             yield pa.array(out, pa.list_(pa.int32()))
 
     return cells
 
 
+def _pivots(points: DataFrame) -> dict[str, np.ndarray]:
+    """Some vectors of each space, chosen by their ids; the largest spaces first."""
+    sizes = points.groupBy(F.col("space").alias("of")).agg(F.count("*").alias("size"))
+    wanted = F.ceil(F.sqrt(F.col("size") / CELL))
+    chosen = points.join(sizes, F.col("space") == F.col("of")).where((wanted > 1) & (F.pmod(F.xxhash64("id"), "size") < wanted))
+    found = defaultdict(list)
+    for row in chosen.orderBy(F.desc("size"), "space", "id").limit(MOST_PIVOTS).select("space", "embedding").collect():
+        found[row.space].append(row.embedding)
+    return {space: _unit(vectors) for space, vectors in found.items()}
+
+
 def _join_block(cosine: float):
     def join(block: pd.DataFrame) -> pd.DataFrame:
         left, right = block[block.resident], block[~block.resident]
@@ -89,13 +117,10 @@ def vector_groups(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     usable = embeddings.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     usable = usable.select("vec_id", "label", "embedding", F.size("embedding").alias("dims"))
     points = usable.groupBy(*SPACE, "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    points = saved(points, "points")
-    largest = points.groupBy(*SPACE).count().agg(F.max("count")).first()[0] or 0
-    n_pivots = min(MOST_PIVOTS, max(1, math.ceil(largest / CELL)))
-    pivots = [row[0] for row in points.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("embedding").collect()]
-    reach = 2 * math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
-    members = points.select("*", F.posexplode(_cells(pivots, reach)("embedding")).alias("visit", "cell"))
-    members = saved(members.withColumnRenamed("embedding", "vector"), "members")
+    points = saved(points.withColumn("space", F.concat_ws(":", "dims", "label")), "points")
+    radius = math.sqrt(max(0.0, 2 - 2 * cosine))
+    members = points.select("*", F.posexplode(_cells(_pivots(points), radius)("space", "embedding")).alias("visit", "cell"))
+    members = saved(members.drop("space").withColumnRenamed("embedding", "vector"), "members")
 
     cell = [*SPACE, "cell"]
     blocks = members.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -110,7 +135,7 @@ def vector_groups(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     grouped = points.join(totals, "id").join(components, points.id == components.node, "left")
-    named = usable.join(grouped.drop("dims"), ["label", "embedding"]).select(
+    named = usable.join(grouped.drop("dims", "space"), ["label", "embedding"]).select(
         F.col("vec_id").alias("linked_id"),
         (F.col("links") + F.col("copies") - 1).alias("links"),
         F.coalesce("component", "id").alias("component"),

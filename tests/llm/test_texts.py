@@ -138,6 +138,19 @@ def test_license_notices_that_the_sample_holds_are_found(documents):
     assert {(1, 0, "mit"), (1, 1, "mit"), (2, 0, "bsd")} <= {(r.doc_id, r.line, r.family) for r in found.collect()}
 
 
+def test_notices_of_other_licences_are_unknown(documents):
+    model = licenses.fit([f"The {a} and the {b} of it." for a in ("cat", "dog", "sun") for b in ("moon", "sea", "text")] * 20)
+    strange = ["licensed under the ISC license", "released under the Open Database License", "Available under the Eclipse Public License",
+               "This code is released under the Boost Software License", "Licensed under the Zlib licence.", None, "", "word " * 50_000]
+    known = {"mit": "This code is released under the MIT license.", "apache": "Licensed under the Apache License 2.0 by us",
+             "gpl": "It is licensed under the GNU General Public License", "bsd": "released under a BSD license", "mozilla": "Under the Mozilla Public License 2.0"}
+    rows = list(enumerate([*strange, *known.values()]))
+    df = documents(rows).selectExpr("*", "1 as line", "2 as notice", "3 as words")
+    found = {r.doc_id: (r.family, r.confirmed) for r in licenses.license_notices(df, model).collect()}
+    assert found == {len(strange) + i: (family, True) for i, family in enumerate(known)}
+    assert licenses.license_notices(documents([]), model).count() == 0
+
+
 def test_pipeline_runs_on_a_small_folder(spark, documents, tmp_path):
     import corpus_pipeline
 
@@ -145,8 +158,21 @@ def test_pipeline_runs_on_a_small_folder(spark, documents, tmp_path):
     df = documents([(1, text), (2, text), (3, None), (4, "another text about quite other things than the first one")])
     df.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("quality", "toxicity"):  # without labels nothing is rejected
+        assert stages[name](spark, df, str(tmp_path)).count() == 4
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {row.doc_id for row in tokens} <= {1, 4} and os.environ["TOKENIZER_DIR"]
+    assert len(tokens) >= 1 and {row.doc_id for row in tokens} <= {1, 4} and os.environ["TOKENIZER_DIR"]
+
+
+def test_stages_keep_columns_whose_names_clash(spark, documents, tmp_path):
+    import corpus_pipeline
+
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = ["row", "fingerprint", "copies", "taken_id", "label", "document", "component", "first"]
+    df = documents([(i, f"text number {i} has these words " * 9) for i in range(6)]).selectExpr("*", *(f"{i} as {n}" for i, n in enumerate(names)))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, df, str(tmp_path)).columns == df.columns, name
 
 
 def test_near_duplicates_go_by_row_not_by_id(spark, documents):
