@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import bpe, mixing, quality, simhash, toxicity
-from barlake.llm.common import read_table, saved
+from barlake.llm.common import read_table
+from barlake.sinks.saved import saved
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
@@ -28,34 +29,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
-    """Keep one row of each near-duplicate group, that with the smallest id.
-
-    Rows count one by one, so different texts that share an id, or have none, all
-    stay. The rows are numbered in a saved table, which keeps their numbers.
-    """
-    numbered = docs.select("*", simhash.simhash("text", 3).alias("fingerprint"), F.monotonically_increasing_id().alias("row"))
-    hashed = saved(numbered, "numbered")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row")
-    first = hashed.groupBy("fingerprint").agg(F.min(place).alias("first"))
-    groups = simhash.fingerprint_groups(hashed, distance=2).select("fingerprint", "component")
-    kept = first.join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
-    return hashed.join(kept.select("first.row"), "row", "left_semi").select(*docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest id."""
+    return simhash.first_of_groups(docs, shingle=3, distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target size.
-
-    Rows that share an id are taken equally often.
-    """
-    taken = mixing.mix_copies(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    repeated = taken.where("copies > 0").select("taken_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(repeated, F.expr("doc_id <=> taken_id")).select(*(docs[c] for c in docs.columns))
+    """Repeat or leave out documents so that each source meets its target size."""
+    return mixing.mixed(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
-    """The token ids of each document, and a digest of the text they decode to."""
+    """The token ids of each document, and a digest of the text they decode to.
+
+    The ids are saved in between, so that no task needs two Python workers."""
     vocabulary = bpe.load_vocabulary(spark)
-    encoded = docs.select("doc_id", "source", bpe.bpe_encode("text", vocabulary).alias("token_ids"))
+    encoded = saved(docs.select("doc_id", "source", bpe.bpe_encode("text", vocabulary).alias("token_ids")), "token_ids")
     decoded = F.sha2(bpe.bpe_decode("token_ids", vocabulary).cast("binary"), 256)
     return encoded.select("*", decoded.alias("decoded_sha256"))
 
