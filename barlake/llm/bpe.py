@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import re
 from array import array
@@ -256,6 +257,14 @@ def _transducer(rank_file: bytes) -> Transducer:
     return Transducer(_tokens(rank_file))
 
 
+def _drop_encoder() -> None:
+    """Give back what a worker learned for encoding before it turns to decoding. Workers
+    are kept by Spark, and other jobs need the memory."""
+    if _transducer.cache_info().currsize:
+        _transducer.cache_clear()
+        gc.collect()
+
+
 def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str = VOCABULARY) -> Broadcast:
     """Send a rank file (under 1 MB) from the driver to all workers. ``folder``
     defaults to the environment variable TOKENIZER_DIR."""
@@ -283,6 +292,7 @@ def bpe_decode(ids: str, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _drop_encoder()
         tokens = _tokens(vocabulary.value)
         for part in in_slices(batches):
             numbers, ends = part.values.to_numpy(), part.offsets.to_numpy()
