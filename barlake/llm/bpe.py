@@ -85,9 +85,11 @@ class State(dict):
 
 
 class Transducer:
-    """Encoder for the tokens of one rank file."""
+    """Encoder for the tokens of one rank file. ``room`` is the part of the usual
+    number of matches, states and pairs that it may remember."""
 
-    def __init__(self, tokens: dict[int, bytes]):
+    def __init__(self, tokens: dict[int, bytes], room: float = 1.0):
+        self.room = room
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in tokens.items()}
         self.longest = max(map(len, self.ranks))
@@ -104,7 +106,7 @@ class Transducer:
         return b"".join(map(self.pieces.__getitem__, split.findall(text)))
 
     def _learn(self, piece: str) -> bytes:
-        if len(self.pieces) >= MOST_PIECES:
+        if len(self.pieces) >= MOST_PIECES * self.room:
             self.pieces.clear()
         raw = piece.encode()
         whole = self.ranks.get(raw)
@@ -119,7 +121,7 @@ class Transducer:
         out: list[int] = []
         path = [self.first]
         for start in range(0, len(raw), PENDING):
-            if len(self.known) > MOST_STATES or len(self.apart) > MOST_PAIRS:
+            if len(self.known) > MOST_STATES * self.room or len(self.apart) > MOST_PAIRS * self.room:
                 self._forget()
             path[-1:] = accumulate(raw[start : start + PENDING], getitem, initial=path[-1])
             cut = self._settled(path) if start + PENDING < len(raw) else len(path) - 1
@@ -253,8 +255,8 @@ def _tokens(rank_file: bytes) -> dict[int, bytes]:
 
 
 @lru_cache(1)
-def _transducer(rank_file: bytes) -> Transducer:
-    return Transducer(_tokens(rank_file))
+def _transducer(rank_file: bytes, room: float) -> Transducer:
+    return Transducer(_tokens(rank_file), room)
 
 
 def _drop_encoder() -> None:
@@ -272,12 +274,13 @@ def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
         return spark.sparkContext.broadcast(file.read())
 
 
-def bpe_encode(text: str, vocabulary: Broadcast) -> Column:
-    """The token ids of the text in this column; none for null or empty texts."""
+def bpe_encode(text: str, vocabulary: Broadcast, room: float = 1.0) -> Column:
+    """The token ids of the text in this column; none for null or empty texts. With
+    less ``room``, workers need less memory and more time; see ``Transducer``."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = _transducer(vocabulary.value)
+        machine = _transducer(vocabulary.value, room)
         for part in in_slices(batches):
             ids = [machine.encode(value.as_py() or "") for value in part]
             offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
