@@ -41,9 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, lake_path: str) -> DataFrame:
     """The token ids of each document, and a digest of the text they decode to.
 
-    The ids are saved in between, so that no task needs two Python workers."""
+    The ids are saved in between, so that no task needs two Python workers. The encoder
+    gets half its room, as the stages before have left executors with less memory."""
     vocabulary = bpe.load_vocabulary(spark)
-    encoded = saved(docs.select("doc_id", "source", bpe.bpe_encode("text", vocabulary).alias("token_ids")), "token_ids")
+    encoded = saved(docs.select("doc_id", "source", bpe.bpe_encode("text", vocabulary, room=0.5).alias("token_ids")), "token_ids")
     decoded = F.sha2(bpe.bpe_decode("token_ids", vocabulary).cast("binary"), 256)
     return encoded.select("*", decoded.alias("decoded_sha256"))
 
