@@ -9,9 +9,9 @@ jobs whose result can be stated exactly; tests compare both.
 
 from __future__ import annotations
 
-from barlake.queries import analytics, approx, combined, files, ingest, models, quality, risk, runs, selection, store, streams
+from barlake.queries import analytics, approx, combined, files, ingest, matching, models, quality, risk, runs, selection, store, streams
 
-_MODULES = (files, selection, ingest, store, quality, analytics, approx, models, runs, combined, risk, streams)
+_MODULES = (files, selection, ingest, store, quality, analytics, approx, models, runs, combined, matching, risk, streams)
 
 # Jobs whose values are computed through a different arithmetic path than
 # their SQL and are compared with a relative tolerance.
