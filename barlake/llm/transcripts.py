@@ -11,8 +11,8 @@ is believed, but not blindly. Viterbi decoding then finds the most likely
 roles of a whole conversation, so lines without a marker get one from context. A
 marker is taken out of the text only where it turns out to name who speaks.
 
-Conversations of any length are decoded in chunks of ``CHUNK`` turns: each chunk
-gives the best score from every role before it to every role at its end, those
+Conversations of any length are decoded in chunks of ``CHUNK`` turns, or of about
+``ROWS`` rows where many rows share a turn or have none: each chunk gives the best score from every role before it to every role at its end, those
 small matrices are decoded per conversation, and then each chunk is decoded on
 its own between its known ends. The result is that of decoding it in one piece.
 """
@@ -39,7 +39,7 @@ NAMES = {
 #: Names that are hardly ever anything but a speaker's.
 PLAIN_NAMES = "system|user|human|assistant|ai|bot|gpt|chatbot"
 MARKER = r"(?i)^\s*(?:<\|(?:im_start\|>)?|#{1,4}\s*|\*\*|\[)?(NAMES)(?:\|>|\*\*:|:\*\*|\]:?|\s*:)\s*"
-CHUNK = 256
+CHUNK, ROWS = 256, 4096
 #: Chance that a marker names the role that speaks, and that the next line of a
 #: row has another speaker.
 TRUST, CHANGE = 0.998, 0.02
@@ -53,6 +53,24 @@ def _named(text: Column, pattern: str) -> Column:
     return F.coalesce(*cases)
 
 
+def with_chunk(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add the ``chunk`` of each row: (block of turns, turn, slice), which sorts like
+    (turn, tie). Blocks of up to ``ROWS`` rows are one chunk. In larger ones each turn
+    is, and turns of more rows are cut into slices by their ``tie``, which is a hash.
+
+    ``counted`` has the rows to count per conversation and turn."""
+    block = F.floor(F.col("turn") / CHUNK)
+    sizes = counted.groupBy(F.col("conv_id").alias("of"), F.col("turn").alias("at")).count()
+    in_block = F.sum("count").over(Window.partitionBy("of", F.floor(F.col("at") / CHUNK)))
+    crowded = sizes.select("of", "at", F.ceil(F.col("count") / ROWS).alias("slices"), in_block.alias("n")).where(F.col("n") > ROWS)
+    found = rows.join(crowded, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("turn") == F.col("at")), "left")
+    place = F.floor((F.col("tie") / 2.0**64 + 0.5) * F.col("slices"))
+    chunk = F.struct(
+        block.alias("block"), F.coalesce("at", F.lit(0)).alias("turn"), F.coalesce(place, F.lit(0)).alias("slice")
+    )
+    return found.withColumn("chunk", chunk).drop("of", "at", "slices", "n")
+
+
 def lines_of(turns: DataFrame) -> DataFrame:
     """One row per line: its place, its text, the role it seems to name, the length of
     the marker that does, whether that is a plain name, and its features as one number
@@ -66,10 +84,12 @@ def lines_of(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    lines = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies")).select(
+    distinct = rows.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies"))
+    lines = with_chunk(distinct.withColumn("tie", F.xxhash64("role", "text")), rows).select(
         "conv_id",
+        "chunk",
         "turn",
-        F.xxhash64("role", "text").alias("tie"),
+        "tie",
         "copies",
         "role",
         F.posexplode(F.split("text", "\n", -1)).alias("line", "text"),
@@ -84,7 +104,7 @@ def lines_of(turns: DataFrame) -> DataFrame:
     opening = F.when(F.col("line") > 0, 0).when(F.col("turn") <= 0, 1).when(F.col("turn") % 2 == 0, 2).otherwise(3)
     return lines.select(
         "conv_id",
-        F.floor(F.col("turn") / CHUNK).alias("chunk"),
+        "chunk",
         "turn",
         "tie",
         "copies",
@@ -105,7 +125,8 @@ def fit(lines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     known = lines.select(
         "*", role.over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("role"), F.row_number().over(order).alias("n")
     )
-    before = F.when((F.col("n") == 1) & (F.col("chunk") <= 0), len(ROLES)).otherwise(F.lag("role").over(order))
+    starts = (F.col("n") == 1) & (F.col("turn") < CHUNK) & (F.col("chunk.turn") <= 0) & (F.col("chunk.slice") == 0)
+    before = F.when(starts, len(ROLES)).otherwise(F.lag("role").over(order))
     counts = known.withColumn("before", before).where("role is not null").groupBy("before", "role", "feature").count()
     moves, shown = np.ones((len(ROLES) + 1, len(ROLES))), np.ones((len(ROLES), FEATURES))
     for previous, now, feature, n in counts.collect():
