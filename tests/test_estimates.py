@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from barlake.queries import analytics, approx, models, store
@@ -89,12 +90,27 @@ def test_clusters_cover_every_ticker_once(spark, lake_small):
     assert all(0 <= r["cluster"] < models.N_CLUSTERS for r in out)
 
 
+def test_tickers_are_in_the_cluster_nearest_to_them(spark, lake_small):
+    out = models.symbol_return_clusters(spark, lake_small).toPandas()
+    features = out[["mean_ret", "vol", "corr_index", "beta", "worst_ret", "up_share"]]
+    scaled = (features - features.mean()) / features.std()
+    centres = scaled.groupby(out.cluster).mean()
+    assert len(centres) > 1
+    distance = np.linalg.norm(scaled.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    own = distance[np.arange(len(out)), centres.index.get_indexer(out.cluster)]
+    assert (own <= distance.min(axis=1) + 0.01).all()
+
+
 def test_direction_model_scores_only_later_dates(spark, lake_small):
     scored = models.next_day_direction_model(spark, lake_small).toPandas()
     assert len(scored) > 0
     assert scored["p_up"].between(0, 1).all()
     assert set(scored["label"].unique()) <= {0.0, 1.0}
     assert set(scored["prediction"].unique()) <= {0.0, 1.0}
+    known = models.direction_features(models.series(spark, lake_small)).select("ticker", "date", "label").toPandas()
+    later = known[known.date >= scored.date.min()]
+    assert sorted(zip(scored.ticker, scored.date, scored.label)) == sorted(zip(later.ticker, later.date, later.label))
+    assert 0.18 <= len(later) / len(known) <= 0.22
 
 
 def test_anomaly_scores_cover_every_good_bar(spark, lake_small, con):

@@ -151,3 +151,17 @@ def test_every_bar_gets_one_anomaly_score(spark):
     assert len(scores) == len({(r["symbol"], r["line_no"]) for r in scores}) == 2 * len(days)
     worst = max(scores, key=lambda r: r["score"])
     assert (worst["symbol"], worst["line_no"], worst["main_feature"]) == ("A", 6, "log_volume")
+
+
+def test_a_split_that_one_provider_misses_is_found(spark):
+    """Yahoo adjusts QQQ for a 2:1 split on the third day, Stooq does not; SCHD falls by half in both."""
+    closes, adjusted = [100.0, 102.0, 51.0], [50.0, 51.0, 51.0]
+    raw = [f"{d},{c},{c},{c},{c},100" for d, c in zip(DAYS, closes)]
+    split = [f"{d},{c},{c},{c},{c},{a},100" for d, c, a in zip(DAYS, closes, adjusted)]
+    fall = [f"{d},{c},{c},{c},{c},{c},100" for d, c in zip(DAYS, closes)]
+    lake = lake_of(spark, [
+        (1, "stooq", dt.datetime(2024, 1, 5, 9), {"QQQ.csv": [STOOQ_HEADER, *raw], "SCHD.csv": [STOOQ_HEADER, *raw]}),
+        (2, "yahoo", dt.datetime(2024, 1, 6, 9), {"QQQ.csv": [YAHOO_HEADER, *split], "SCHD.csv": [YAHOO_HEADER, *fall]}),
+    ])
+    found = [tuple(row) for row in combined.split_consistency_check(spark, lake).collect()]
+    assert found == [("QQQ", "QQQ", dt.date(2024, 1, 4), "yahoo", 0.5, 1.0)]
