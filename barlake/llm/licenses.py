@@ -8,9 +8,9 @@ head start that leaves all but few of them unknown. A prediction is confirmed if
 sentence also shares enough word pairs with one notice of its family, among them one
 that no other family's notices and no notices of other licences have.
 
-Scanning uses DataFrame functions only. Every notice holds one of a few telling
-words; texts, paragraphs and sentences without any are unknown, and a plain
-search for those words leaves them out before anything is scored.
+Scanning uses DataFrame functions only, and judges every sentence of every text. Most
+hold none of the words that a score above zero takes, as the weights themselves show;
+only the others are added up.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from __future__ import annotations
 import json
 import random
 import re
-from functools import reduce
-from operator import or_
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -94,8 +93,6 @@ NEAR_MISSES = (
     "The common attribution of this work is wrong",
     "Under the new terms the project is distributed to any person",
 )
-# Parts of words that most notices have.
-ALWAYS = ("license", "licence", "gpl", "creative commons", "cc by", "cc0", "copyright")
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
 #: Documents whose sentences are examples of the unknown class, and the share of
@@ -103,8 +100,6 @@ FAMILIES = (UNKNOWN, *NOTICES)
 SAMPLE, FALSE_ALARMS = 300, 0.001
 #: Share of word pairs that a sentence must have in common with a notice.
 ALIKE = 0.5
-#: Letters of a long word.
-LONG = 9
 NOT_WORD, SENTENCE_END = r"[^a-z0-9]+", r"(?<=[.!?;])\s+"
 
 
@@ -131,25 +126,24 @@ def own_grams(family: str) -> list[str]:
 
 class LicenseModel:
     """Weight of each word or word pair for each family, less that for unknown,
-    and the words of which a notice has at least one."""
+    and the words of which a sentence with a score above zero has at least one."""
 
-    def __init__(self, weights: dict[str, dict[str, float]], bias: dict[str, float]):
+    def __init__(self, weights: dict[str, dict[str, float]], bias: dict[str, float], common: Counter[str]):
         self.weights, self.bias = weights, bias
-        self.evidence = telling_words()
+        self.needed = needed_words(weights, bias, common)
 
 
-def telling_words() -> list[str]:
-    """``ALWAYS``, and the long words of each notice that has none of those.
-
-    They depend on the notices alone: a word that the corpus uses often may be
-    common because the notice is. All long words count, so that each line of a
-    wrapped notice has one."""
-    evidence = list(ALWAYS)
-    for notice in (n.lower() for notices in NOTICES.values() for n in notices):
-        if not any(word in notice for word in ALWAYS):
-            words = {w for w in re.split(NOT_WORD, notice) if w}
-            evidence += sorted({w for w in words if len(w) >= LONG} or {max(sorted(words), key=len)})
-    return list(dict.fromkeys(evidence))
+def needed_words(weights: dict[str, dict[str, float]], bias: dict[str, float], common: Counter[str]) -> list[str]:
+    """All words with a weight but those that cannot lift any family above zero, even
+    if a sentence holds them all in every order. The most ``common`` ones go first."""
+    words = sorted({w for known in weights.values() for gram in known for w in gram.split()})
+    spare: set[str] = set()
+    for word in sorted(words, key=lambda w: -common[w]):
+        more = {*spare, word}
+        most = (bias[f] + sum(max(0, w) for gram, w in known.items() if more.issuperset(gram.split())) for f, known in weights.items())
+        if max(most) < -0.001:
+            spare = more
+    return [w for w in words if w not in spare]
 
 
 def resembles_notice(sentence: str) -> bool:
@@ -194,7 +188,8 @@ def fit(sentences: list[str], seed: int = 5) -> LicenseModel:
 
     head_start = np.maximum(0, np.maximum(head_start_over(held_out), head_start_over(other_notices(OTHERS[1::2]))))
     weights = {f: {g: round(float(w[i, k]), 4) for g, i in terms.items() if abs(w[i, k]) > 0.02} for k, f in enumerate(FAMILIES) if k}
-    return LicenseModel(weights, {f: float(w[-1, k] - head_start[k]) for k, f in enumerate(FAMILIES) if k})
+    common = Counter(word for s in sentences for word in _grams(s) if " " not in word)
+    return LicenseModel(weights, {f: float(w[-1, k] - head_start[k]) for k, f in enumerate(FAMILIES) if k}, common)
 
 
 def train(documents: DataFrame, sample: int = SAMPLE) -> LicenseModel:
@@ -214,10 +209,20 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
 
 
-def _telling(text: str, model: LicenseModel) -> Column:
-    """Whether the text holds a telling word. It is lower-cased once, not per word."""
-    found = F.transform(F.array(F.lower(text)), lambda t: reduce(or_, (t.contains(word) for word in model.evidence)))
-    return F.coalesce(found[0], F.lit(False))
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
+
+
+def _scores(sentence: Column, model: LicenseModel) -> Column:
+    """The sentence's score for each family, in the model's order.
+
+    The words are split once, as the only element of an array."""
+    terms = sorted({gram for weights in model.weights.values() for gram in weights})
+    table = _constant({g: [weights.get(g, 0.0) for weights in model.weights.values()] for g in terms}, "map<string,array<double>>")
+    start = _constant([model.bias[family] for family in model.weights], "array<double>")
+    known = F.transform(F.array(_words(sentence)), lambda words: F.array_intersect(_constant(terms, "array<string>"), F.concat(words, _pairs(words))))
+    return F.aggregate(known[0], start, lambda total, gram: F.zip_with(total, F.element_at(table, gram), lambda a, b: a + b))
 
 
 def license_notices(documents: DataFrame, model: LicenseModel) -> DataFrame:
@@ -227,24 +232,15 @@ def license_notices(documents: DataFrame, model: LicenseModel) -> DataFrame:
     ``line`` and ``sentence`` count from 0. Null and empty texts have none, and
     repeated rows give repeated notices.
     """
-    lines = documents.where(_telling("text", model)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    sentences = lines.where(_telling("paragraph", model)).select(
-        "doc_id", "line", F.posexplode(F.split("paragraph", SENTENCE_END)).alias("sentence", "notice")
-    )
-    notices = sentences.where(_telling("notice", model)).withColumn("words", _words(F.col("notice")))
-    following = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
-    notices = notices.withColumn("pairs", F.array_distinct(F.array_compact(pairs)))
-    notices = notices.withColumn("grams", F.concat(F.array_distinct("words"), "pairs"))
-
-    def score(family: str) -> Column:
-        known = _constant(model.weights[family], "map<string,double>")
-        bias = F.lit(model.bias[family])
-        return F.aggregate("grams", bias, lambda total, gram: total + F.coalesce(F.element_at(known, gram), F.lit(0.0)))
-
-    scores = F.array(*(F.struct(score(f).alias("score"), F.lit(f).alias("family")) for f in model.weights))
-    scored = notices.withColumn("scores", scores).withColumn("best", F.array_max("scores")).where("best.score > 0")
-    total = F.aggregate("scores", F.lit(1.0), lambda total, s: total + F.exp(s["score"]))
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+    sentences = lines.select("doc_id", "line", F.posexplode(F.split("paragraph", SENTENCE_END)).alias("sentence", "notice"))
+    possible = F.arrays_overlap(_constant(model.needed, "array<string>"), _words(F.col("notice"))) | F.lit(max(model.bias.values()) > 0)
+    scored = sentences.where(possible).withColumn("scores", _scores(F.col("notice"), model)).where(F.array_max("scores") > 0)
+    families = _constant(list(model.weights), "array<string>")
+    named_scores = F.zip_with("scores", families, lambda score, family: F.struct(score.alias("score"), family.alias("family")))
+    scored = scored.withColumn("best", F.array_max(named_scores)).withColumn("words", _words(F.col("notice")))
+    scored = scored.withColumn("pairs", _pairs(F.col("words"))).withColumn("grams", F.concat(F.array_distinct("words"), "pairs"))
+    total = F.aggregate("scores", F.lit(1.0), lambda total, score: total + F.exp(score))
 
     def shared(notice: str) -> Column:
         own = sorted(g for g in _grams(notice) if " " in g)

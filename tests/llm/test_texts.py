@@ -138,6 +138,15 @@ def test_license_notices_that_the_sample_holds_are_found(documents):
     assert {(1, 0, "mit"), (1, 1, "mit"), (2, 0, "bsd")} <= {(r.doc_id, r.line, r.family) for r in found.collect()}
 
 
+def test_notices_in_unusual_words_are_scored(documents):
+    model = licenses.fit([f"The {a} and the {b} of it." for a in ("cat", "dog", "sun") for b in ("moon", "sea", "text")] * 20)
+    rows = [(1, "This software is available under the MPL 2.0"), (2, "The software and the text are under the sea.")]
+    assert [(r.doc_id, r.family, r.confirmed) for r in licenses.license_notices(documents(rows), model).collect()] == [(1, "mozilla", True)]
+    # Without the words that a positive score needs, even all others together stay below zero.
+    rest = {g for known in model.weights.values() for g in known if not set(g.split()) & set(model.needed)}
+    assert rest and all(bias + sum(max(0, model.weights[f].get(g, 0)) for g in rest) < 0 for f, bias in model.bias.items())
+
+
 def test_notices_of_other_licences_are_unknown(documents):
     model = licenses.fit([f"The {a} and the {b} of it." for a in ("cat", "dog", "sun") for b in ("moon", "sea", "text")] * 20)
     strange = ["licensed under the ISC license", "released under the Open Database License", "Available under the Eclipse Public License",
