@@ -10,9 +10,13 @@ For that, the token streams of a host's pages form one suffix array. Suffixes
 that share their first ``RUN`` tokens stand next to each other in it. The array
 is built by Spark: suffixes cut to ``RUN`` tokens are grouped, which finds the
 same neighbours as sorting them, and a run that a third of all pages share is
-combined before it is shuffled. Article text has one suffix per sentence, cut to
-the sentence. Pages with the same main text count as one, so copies of a page do
-not make its text boilerplate.
+combined before it is shuffled. Pages with the same main text count as one, so
+copies of a page do not make its text boilerplate.
+
+The suffixes of all article text would take more room than the pages. Only runs that
+half of a host's articles share matter there, and these also share each run's anchor,
+the triple of its tokens with the smallest hash. So anchors, which neighbouring runs
+have in common, are counted first, and runs only where the anchor is common.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from barlake.sinks.saved import saved
 
@@ -36,6 +40,7 @@ RUN = 8
 #: and at most ``MANY``. Articles also share lines and quotes of their own, so
 #: their text needs ``MANY`` pages and half of the host's.
 PART, MANY, ARTICLE_PART = 1 / 3, 10, 1 / 2
+WEIGHTS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(RUN)], np.uint64)
 #: Elements without text of their own to read, and elements that are boilerplate.
 HIDDEN = "script style noscript template title svg iframe textarea select object canvas audio video".split()
 CHROME = "nav header footer aside menu dialog form button".split()
@@ -141,9 +146,29 @@ def digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def runs(tokens: list[str]) -> list[int]:
+def grams(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each ``length`` hashed words in a row."""
+    if len(words) < length:
+        return words[:0]
+    return np.lib.stride_tricks.sliding_window_view(words, length) @ WEIGHTS[:length]
+
+
+def hashed(texts: list[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, " ".join(texts).split())), np.uint64)
+
+
+def runs(words: np.ndarray) -> np.ndarray:
     """The hashed first ``RUN`` tokens of each suffix that is long enough."""
-    return [digest(" ".join(tokens[i : i + RUN])) for i in range(len(tokens) - RUN + 1)]
+    return grams(words, RUN).view(np.int64)
+
+
+def anchors(words: np.ndarray) -> np.ndarray:
+    """The anchor of each run."""
+    triples = grams(words, 3)
+    if len(words) < RUN:
+        return triples[:0].astype(np.int32)
+    smallest = np.lib.stride_tricks.sliding_window_view(triples, RUN - 2).min(axis=1)
+    return (smallest >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def own_blocks(found: list[tuple[int, str]]) -> tuple[bool, list[str]]:
@@ -153,30 +178,47 @@ def own_blocks(found: list[tuple[int, str]]) -> tuple[bool, list[str]]:
 
 
 def suffixes_of(page: str) -> dict:
-    """The digest of the page's text, its cut suffixes, and those of them that
-    decide about its text."""
+    """The digest of the page's text, its runs outside articles, those of them that
+    decide about its text unless articles do, and the anchors of its articles' runs."""
     found = blocks(page)
     settled, own = own_blocks(found)
-    if settled:
-        decisive = {digest(part) for text in own for part in sentences(text) if part.count(" ") >= RUN - 1}
-    else:
-        decisive = set(runs([w for text in own for w in text.split()]))
-    outside = runs([w for kind, text in found if kind != TEXT for w in text.split()])
-    return {"text": digest("\n".join(own)), "settled": settled, "decisive": sorted(decisive), "runs": sorted(decisive.union(outside))}
+    outside = hashed([text for kind, text in found if kind != TEXT])
+    return {
+        "text": digest("\n".join(own)),
+        "decisive": [] if settled else np.unique(runs(hashed(own))).tolist(),
+        "runs": np.unique(runs(outside)).tolist(),
+        "anchors": np.unique(anchors(hashed(own))).tolist() if settled else [],
+    }
 
 
 RUNS = ArrayType(LongType())
-SUFFIXES = StructType().add("text", LongType()).add("settled", BooleanType()).add("decisive", RUNS).add("runs", RUNS)
+ARTICLE = StructType().add("text", LongType()).add("runs", RUNS)
+SUFFIXES = StructType().add("text", LongType()).add("decisive", RUNS).add("runs", RUNS).add("anchors", ArrayType(IntegerType()))
 
 
 @F.arrow_udf(SUFFIXES)
 def page_suffixes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     many = pa.list_(pa.int64())
-    kind = pa.struct([("text", pa.int64()), ("settled", pa.bool_()), ("decisive", many), ("runs", many)])
+    kind = pa.struct([("text", pa.int64()), ("decisive", many), ("runs", many), ("anchors", pa.list_(pa.int32()))])
     for batch in batches:
         yield pa.array([suffixes_of(page.as_py()) for page in batch], kind)
 
 
+@F.arrow_udf(ARTICLE)
+def article_suffixes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The digest of the page's text and the runs of its articles that have one of the
+    given anchors."""
+    kind = pa.struct([("text", pa.int64()), ("runs", pa.list_(pa.int64()))])
+    for pages, common in batches:
+        yield pa.array([article_runs(page.as_py(), c.values.to_numpy()) for page, c in zip(pages, common)], kind)
+
+
+def article_runs(page: str, common: np.ndarray) -> dict:
+    _, own = own_blocks(blocks(page))
+    words = hashed(own)
+    return {"text": digest("\n".join(own)), "runs": np.unique(runs(words)[np.isin(anchors(words), common)]).tolist()}
+
+
 @F.arrow_udf(StringType())
 def text_left(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The page's text without the given boilerplate."""
@@ -186,25 +228,43 @@ def text_left(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array
 
 def left_of(page: str, shared: set[int]) -> str:
     settled, own = own_blocks(blocks(page))
+    if not shared:
+        return "\n".join(own)
+    keep = uncovered(own, shared)
     if not settled:
-        return uncovered(own, shared)
-    kept = (" ".join(part for part in sentences(text) if digest(part) not in shared) for text in own) if shared else own
-    left = [text for text in kept if text]
+        return without_runs(own, keep)
+    left = [text for text in without_sentences(own, keep) if text]
     # An article that is repeated for the most part is a copy, not boilerplate.
     return "\n".join(left if 2 * sum(map(len, left)) >= sum(map(len, own)) else own)
 
 
-def uncovered(texts: list[str], shared: set[int]) -> str:
-    """The blocks without the tokens that the given runs cover. A block that they
-    cover by less than half quotes them, and stays whole."""
-    words = [text.split() for text in texts]
-    stream = [w for block in words for w in block]
-    keep = np.ones(len(stream), bool)
-    for start, run in enumerate(runs(stream) if shared else ()):
-        if run in shared:
-            keep[start : start + RUN] = False
+def uncovered(texts: list[str], shared: set[int]) -> np.ndarray:
+    """For each token of the texts, whether none of the given runs covers it."""
+    words = hashed(texts)
+    keep = np.ones(len(words), bool)
+    for start in np.flatnonzero(np.isin(runs(words), list(shared))):
+        keep[start : start + RUN] = False
+    return keep
+
+
+def without_sentences(texts: list[str], keep: np.ndarray) -> Iterator[str]:
+    """Each text without the sentences of which no token is to be kept."""
+    at = 0
+    for text in texts:
+        left = []
+        for part in sentences(text):
+            end = at + len(part.split())
+            if keep[at:end].any():
+                left.append(part)
+            at = end
+        yield " ".join(left)
+
+
+def without_runs(texts: list[str], keep: np.ndarray) -> str:
+    """The blocks without the tokens that runs cover. A block that they cover by less
+    than half quotes them, and stays whole."""
     out, at = [], 0
-    for block in words:
+    for block in map(str.split, texts):
         kept = keep[at : at + len(block)]
         at += len(block)
         left = block if 2 * kept.sum() > len(block) else [w for w, own in zip(block, kept) if own]
@@ -213,6 +273,28 @@ def uncovered(texts: list[str], shared: set[int]) -> str:
     return "\n".join(out)
 
 
+def repeated_runs(suffixes: DataFrame, sizes: DataFrame, enough: Column) -> DataFrame:
+    """(page, run) for the decisive runs of each page that ``enough`` different texts of
+    its host have."""
+    texts = suffixes.groupBy("host", "text").agg(F.min("runs").alias("runs"))
+    counts = texts.select("host", F.explode("runs").alias("run")).groupBy("host", "run").agg(F.count("*").alias("n"))
+    common = counts.where("n > 1").join(sizes, "host").where(F.col("n") >= enough).select("host", "run")
+    decisive = suffixes.select("page", "host", F.explode("decisive").alias("run")).distinct()
+    return decisive.join(common, ["host", "run"]).select("page", "run")
+
+
+def article_runs_by_anchor(rows: DataFrame, found: DataFrame, sizes: DataFrame, enough: Column) -> DataFrame:
+    """The runs of articles whose anchor ``enough`` pages of the host have. Copies of a
+    page count here, which lets more runs through and loses none."""
+    counts = found.select("host", F.explode("anchors").alias("anchor")).groupBy("host", "anchor").agg(F.count("*").alias("n"))
+    common = counts.where(F.col("n") >= MANY).join(sizes, "host").where(F.col("n") >= enough)
+    common = saved(common.groupBy("host").agg(F.collect_list("anchor").alias("common")), "common_anchors")
+    own = found.join(common, "host").select("page", F.array_intersect("anchors", "common").alias("own"))
+    own = saved(own.where(F.size("own") > 0).dropDuplicates(["page"]), "anchored_pages")
+    runs = rows.join(own, "page").select("page", "host", article_suffixes("html", "own").alias("s"))
+    return saved(runs.select("page", "host", "s.text", "s.runs", F.col("s.runs").alias("decisive")), "article_suffixes")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for each row of ``pages``.
 
@@ -223,16 +305,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", page.alias("html"), host.alias("host")).withColumn("page", F.xxhash64("host", "html"))
     found = saved(rows.select("page", "host", page_suffixes("html").alias("s")).select("page", "host", "s.*"), "suffixes")
 
-    texts = found.groupBy("host", "text").agg(F.min("runs").alias("runs"))
-    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    counts = texts.select("host", F.explode("runs").alias("run")).groupBy("host", "run").agg(F.count("*").alias("n"))
+    sizes = found.groupBy("host").agg(F.count_distinct("text").alias("texts"))
     enough = F.least(F.lit(MANY), F.greatest(F.lit(2), F.ceil(F.col("texts") * PART)))
-    common = counts.where("n > 1").join(sizes, "host").where(F.col("n") >= enough)
-    usual = F.col("n") >= F.greatest(F.lit(MANY), F.col("texts") * ARTICLE_PART)
-    common = common.select("host", "run", usual.alias("usual"))
-
-    decisive = found.select("page", "host", "settled", F.explode("decisive").alias("run")).distinct()
-    repeated = decisive.join(common, ["host", "run"]).where(~F.col("settled") | F.col("usual"))
+    usual = F.greatest(F.lit(MANY), F.col("texts") * ARTICLE_PART)
+    articles = article_runs_by_anchor(rows, found, sizes, usual)
+    repeated = repeated_runs(found, sizes, enough).unionByName(repeated_runs(articles, sizes, usual))
     covered = saved(repeated.groupBy(F.col("page").alias("covered")).agg(F.collect_set("run").alias("shared")), "covered")
     return rows.join(covered, F.col("page") == F.col("covered"), "left").select(
         "page_id", "url", text_left("html", "shared").alias("text")

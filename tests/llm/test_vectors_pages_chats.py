@@ -121,6 +121,14 @@ def test_articles_lose_repeated_sentences_and_nothing_else(spark):
     assert page_text.main_text(extra.limit(0)).count() == 0
 
 
+def test_articles_lose_repeated_passages_of_short_sentences(spark):
+    follow = "Follow our channel. Tell your friends about it. Write to us."
+    own = [" ".join(f"{word}{i}" for word in "this page tells a long story of its own with many words".split()) + "." for i in range(12)]
+    pages = [f"<article><p>{text}</p><p>{follow}</p></article>" for text in own[:11]]
+    pages.append(f"<article><p>{own[11]}</p><p>Tell your friends about it.</p></article>")
+    assert main_texts(spark, pages) == [*own[:11], f"{own[11]}\nTell your friends about it."]
+
+
 def test_copies_and_quotes_are_no_boilerplate(spark):
     quote = "we shall meet again where the river bends to the sea"
     first = f"The old captain wrote in his very last letter home that {quote} and nobody ever knew what he meant by it"
