@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from barlake.plans.ingest import latest_run_id
-from barlake.queries import analytics, files, ingest, store
+from barlake.queries import analytics, files, ingest, quality, store
 from barlake.sources.lake import read_lake
 
 
@@ -41,6 +41,11 @@ def test_each_line_table_is_scanned_at_most_once(spark, lake_small, job):
     assert scans["stooq_lines"] <= 1 and scans["yahoo_lines"] <= 1
 
 
+def test_filters_on_bars_do_not_parse_lines_again(spark, lake_small):
+    plan = quality.bar_sanity_violations(spark, lake_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # one test of a whole line for each provider
+
+
 def test_yahoo_analytics_do_not_read_stooq_lines(spark, lake_small):
     scans = _scans(_final_plan(analytics.daily_returns(spark, lake_small)))
     assert scans["stooq_lines"] == 0 and scans["yahoo_lines"] == 1
