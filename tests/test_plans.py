@@ -9,9 +9,10 @@ from collections import Counter
 
 import pytest
 
+from barlake.operators.lines import scan_all_bars
 from barlake.plans.ingest import latest_run_id
 from barlake.queries import analytics, files, ingest, quality, store
-from barlake.sources.lake import read_lake
+from barlake.sources.lake import TABLE_SCHEMAS, Lake, read_lake
 
 
 def _final_plan(df) -> str:
@@ -46,6 +47,15 @@ def test_filters_on_bars_do_not_parse_lines_again(spark, lake_small):
     assert plan.count("RLIKE") == 2  # one test of a whole line for each provider
 
 
+def test_large_lakes_are_dealt_out_in_more_partitions(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}
+    listed = [(1, "stooq", f"S{i}.csv", 1 << 30, None) for i in range(2)]
+    tables["landings"] = spark.createDataFrame(listed, TABLE_SCHEMAS["landings"])
+    tables["stooq_lines"] = spark.createDataFrame([(1, "S0.csv", 2, "2021-01-04,1,1,1,1,1")], TABLE_SCHEMAS["stooq_lines"])
+    plan = scan_all_bars(Lake(**tables))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(provider" in plan and re.search(r"file_name#\d+, 128\), REPARTITION_BY_NUM", plan)
+
+
 def test_yahoo_analytics_do_not_read_stooq_lines(spark, lake_small):
     scans = _scans(_final_plan(analytics.daily_returns(spark, lake_small)))
     assert scans["stooq_lines"] == 0 and scans["yahoo_lines"] == 1
