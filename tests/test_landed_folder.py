@@ -5,6 +5,7 @@ File names and bodies are made up for the test."""
 from __future__ import annotations
 
 from barlake.plans.folder import ingest_landed_folder
+from barlake.sources.landed_folder import RUNS_PER_TASK, LandedReader
 from small_lake import STOOQ_HEADER, YAHOO_HEADER
 
 FILES = {
@@ -39,3 +40,15 @@ def test_every_file_of_a_folder_is_judged(spark, tmp_path):
     }
     assert spark.read.parquet(f"{tmp_path}/store/bars").count() == 2
     assert [r.symbol for r in spark.read.parquet(f"{tmp_path}/store/quarantine").orderBy("symbol").collect()] == ["0700", "CR"]
+
+
+def test_a_task_reads_the_folders_of_several_runs(tmp_path):
+    for run in range(300):
+        folder = tmp_path / f"provider=stooq/run_id={run}"
+        folder.mkdir(parents=True)
+        (folder / "QQQ.csv").write_text(f"{STOOQ_HEADER}\n")
+    reader = LandedReader(str(tmp_path))
+    tasks = reader.partitions()
+    assert len(tasks) == 60 and max(len(task.runs) for task in tasks) <= RUNS_PER_TASK
+    found = [batch.to_pylist()[0] for task in tasks for batch in reader.read(task)]
+    assert sorted(row["run_id"] for row in found) == list(range(300))
