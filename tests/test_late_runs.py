@@ -165,3 +165,18 @@ def test_a_split_that_one_provider_misses_is_found(spark):
     ])
     found = [tuple(row) for row in combined.split_consistency_check(spark, lake).collect()]
     assert found == [("QQQ", "QQQ", dt.date(2024, 1, 4), "yahoo", 0.5, 1.0)]
+
+
+def test_staging_a_replay_reads_each_line_once(spark, tmp_path):
+    lake = read_lake(spark, lake_of(spark, RUNS))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    tables = {name: getattr(lake, name) for name in ("stooq_lines", "yahoo_lines")}
+    watched = lake.with_tables(**{name: lines.mapInPandas(counted, lines.schema) for name, lines in tables.items()})
+    replay.stage(watched, str(tmp_path), "quarter")
+    assert n_read.value == sum(lines.count() for lines in tables.values())
